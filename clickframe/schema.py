@@ -79,3 +79,5 @@ ONE_HOT_BLOCKS = ["category", "merchant", "country_code", "browser_code", "devic
 
 # Default submission run of the stored model scores.
 SUBMISSION_RUN = 2026051601
+
+STACKED_SCHEMA = T.StructType([T.StructField("split", T.StringType())] + list(LABELED_SCHEMA.fields))
