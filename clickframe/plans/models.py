@@ -56,7 +56,7 @@ def _write_report(spark: SparkSession, path: str, report: dict) -> None:
 
 # ---------------------------------------------------------------- ordinal forest
 
-def _ordinal_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
+def ordinal_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
     rows = stacked(spark, data_dir) if rows is None else rows
     features = fit_ordinal_features(rows, maps(spark, data_dir))
     train = M.training_rows(features.transform(rows)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,7 +74,7 @@ def ordinal_forest_click_scores(spark: SparkSession, data_dir: str, target: str
     written rows against the distinct unlabelled ids, and returns the file's contents.
     """
     rows = stacked(spark, data_dir)
-    model = _ordinal_model(spark, data_dir, rows)
+    model = ordinal_model(spark, data_dir, rows)
     scores = _scores(model, _test_rows(rows)).select("id", F.col("score").cast("float").alias("click"))
     path = target or f"{run_dir(spark, 'ordinal_forest_click_scores')}/scores.csv"
     write_csv(scores, path)
@@ -89,7 +89,7 @@ def ordinal_forest_click_scores(spark: SparkSession, data_dir: str, target: str
 def model_save_reload_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save the fitted encoder-and-forest model, load it back, and score with both copies."""
     rows = stacked(spark, data_dir)
-    model = _ordinal_model(spark, data_dir, rows)
+    model = ordinal_model(spark, data_dir, rows)
     path = target or f"{run_dir(spark, 'model_save_reload_scores')}/model"
     model.write().save(path)
     loaded = PipelineModel.load(path)
@@ -105,7 +105,7 @@ def holdout_auc_by_time(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     cut = F.lit(cutoff).cast("timestamp_ntz")
     fit_rows = labeled.where(F.col("datetime") < cut).withColumn("split", F.lit(TRAIN))
     held = labeled.where(F.col("datetime") >= cut).withColumn("split", F.lit(TEST))
-    model = _ordinal_model(spark, data_dir, fit_rows)
+    model = ordinal_model(spark, data_dir, fit_rows)
     scored = model.transform(held).select(F.col("click").alias("label"), M.score_column("classifier").alias("score"))
     auc = exact_auc(scored.where(F.col("score").isNotNull()).withColumn("g", F.lit(1)), ["g"]).select("g", "auc")
     counts = labeled.agg(F.count_if(F.col("datetime") < cut).alias("fit_rows"),
