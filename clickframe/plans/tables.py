@@ -81,14 +81,15 @@ single AS (SELECT split, id FROM versions GROUP BY split, id HAVING count(*) = 1
 SELECT v.* FROM versions v JOIN single USING (split, id)
 """
 
-# Sort order of a side's rows: time (null last), id, then the other columns (null first).
-_ROW_ORDER = [F.col("datetime").asc_nulls_last(), F.col("id").asc()] + [
-    F.col(c).asc_nulls_first() for c in LABELED_COLUMNS if c not in ("id", "datetime")]
+def _row_order():
+    """Sort order of a side's rows: time (null last), id, then the other columns (null first)."""
+    return [F.col("datetime").asc_nulls_last(), F.col("id").asc()] + [
+        F.col(c).asc_nulls_first() for c in LABELED_COLUMNS if c not in ("id", "datetime")]
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A repeatable preview: the first ``n`` rows of each side by time (null last) and id."""
-    top = top_per_group(stacked(spark, data_dir), ["split"], _ROW_ORDER[:2], n, rank_col="position")
+    top = top_per_group(stacked(spark, data_dir), ["split"], _row_order()[:2], n, rank_col="position")
     return top.select("split", F.col("position").cast("int"), "id", "datetime", "siteid", "click")
 
 
@@ -97,7 +98,7 @@ def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Computed by range partitioning and per-partition offsets, never by one task per side.
     """
-    pos = positions(stacked(spark, data_dir), ["split"], _ROW_ORDER)
+    pos = positions(stacked(spark, data_dir), ["split"], _row_order())
     return pos.select("split", "id", "datetime", "position")
 
 
