@@ -5,29 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.operators.ordered import running_totals
+from clickframe.operators.history import site_history
 from clickframe.plans.common import STACKED_CTE, stacked
 
 
-def site_history(rows: DataFrame, entity: str = "siteid", ts: str = "datetime", label: str = "click") -> DataFrame:
-    """Add prior impressions, prior clicks and seconds since the previous impression of the entity.
-
-    Only strictly earlier rows count, so rows at the same instant do not see each other,
-    and only labelled rows contribute clicks.  Rows collapse to one per (entity, instant)
-    before the running sums, which are range-partitioned so a site holding a third of all
-    rows is spread over many tasks.  Null entity or time gives nulls.
-    """
-    keyed = rows.where(F.col(entity).isNotNull() & F.col(ts).isNotNull())
-    instants = keyed.groupBy(entity, ts).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce(F.col(label), F.lit(0))).alias("_clicks"))
-    totals = running_totals(instants, [entity], [F.col(ts).asc()],
-                            {"prior_impressions": "_n", "prior_clicks": "_clicks"}, prev_of=ts)
-    gap = F.expr(f"timestampdiff(MICROSECOND, prev_{ts}, {ts})") / F.lit(1_000_000.0)
-    history = totals.select(entity, ts, F.col("prior_impressions").cast("bigint"), F.col("prior_clicks").cast("bigint"),
-                            gap.alias("seconds_since_prev"))
-    return rows.join(history, on=[entity, ts], how="left")
-
-
 def site_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides stacked, each row with its site's earlier impressions, clicks and time gap."""
     out = site_history(stacked(spark, data_dir))
