@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier)
@@ -59,6 +61,29 @@ def stacker() -> LogisticRegression:
     return LogisticRegression(featuresCol="base_scores", labelCol="label", maxIter=100)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give iterative fits at least one partition per core.
+
+    Small inputs arrive as one or two file splits; model fits pass over their rows many
+    times, so they are spread round-robin first.  Inputs already split finer than the
+    cluster's parallelism are left as they are (no extra shuffle at scale).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory (spilling to disk) for the passes of a fit, then release it."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def training_rows(featured: DataFrame, label: str = "click") -> DataFrame:
     """Labelled rows whose features are all present, with a 0/1 ``label`` (click 1 positive)."""
     return (featured.where((F.col("split") == TRAIN) & F.col("complete"))

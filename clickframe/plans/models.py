@@ -26,13 +26,18 @@ from clickframe.operators.evaluate import exact_auc
 from clickframe.operators.features import feature_width, fit_one_hot_features, fit_ordinal_features
 from clickframe.operators.vocab import one_hot_offsets
 from clickframe.plans.baselines import HOLDOUT_CUTOFF
-from clickframe.plans.common import maps, stacked
+from clickframe.plans.common import maps, stacked as stacked_rows
 from clickframe.plans.runs import SCORE_FILE_SCHEMA
 from clickframe.schema import ONE_HOT_BLOCKS, ONE_HOT_ORDER, TEST, TRAIN
 from clickframe.session import ensure_checkpoint_dir, run_dir
 from clickframe.sources import tables
 from clickframe.sources.sinks import read_csv, write_csv
 
+def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides stacked, spread over the cores for the model fits' repeated passes."""
+    return M.spread(stacked_rows(spark, data_dir))
+
+
 # Forest sizes compared by the tuning job, in order of preference on a tie.
 FOREST_SIZES = [10, 20]
 NUM_FOLDS = 3
@@ -57,13 +62,12 @@ def _write_report(spark: SparkSession, path: str, report: dict) -> None:
 # ---------------------------------------------------------------- ordinal forest
 
 def ordinal_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
-    rows = stacked(spark, data_dir) if rows is None else rows
-    features = fit_ordinal_features(rows, maps(spark, data_dir))
-    train = M.training_rows(features.transform(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        forest = M.forest_classifier(20).fit(train)
-    finally:
-        train.unpersist()
+    """Encoders fitted on all ``rows`` (both sides by default); a 20-tree forest on their complete labelled rows."""
+    rows = stacked(spark, data_dir) if rows is None else M.spread(rows)
+    with M.persisted(rows) as kept:
+        features = fit_ordinal_features(kept, maps(spark, data_dir))
+        with M.persisted(M.training_rows(features.transform(kept))) as train:
+            forest = M.forest_classifier(20).fit(train)
     return M.combine(features, forest)
 
 
@@ -118,8 +122,9 @@ def holdout_auc_by_time(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 def decision_tree_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One depth-5 tree on ordinal features whose low-cardinality slots are categorical."""
     rows = stacked(spark, data_dir)
-    features = fit_ordinal_features(rows, maps(spark, data_dir))
-    model = _fit_indexed_tree(features, rows)
+    with M.persisted(rows) as kept:
+        features = fit_ordinal_features(kept, maps(spark, data_dir))
+        model = _fit_indexed_tree(features, kept)
     return _scores(model, _test_rows(rows))
 
 
@@ -127,13 +132,10 @@ def _fit_indexed_tree(features: PipelineModel, rows: DataFrame, train_filter=Non
     train = M.training_rows(features.transform(rows))
     if train_filter is not None:
         train = train.where(train_filter)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with M.persisted(train) as kept:
         indexer, tree = M.indexed_tree()
-        indexer_model = indexer.fit(train)
-        tree_model = tree.fit(indexer_model.transform(train))
-    finally:
-        train.unpersist()
+        indexer_model = indexer.fit(kept)
+        tree_model = tree.fit(indexer_model.transform(kept))
     return M.combine(features, indexer_model, tree_model)
 
 
@@ -159,13 +161,11 @@ def fit_one_hot_models(spark: SparkSession, data_dir: str, names: list[str] = ON
     """Fit the one-hot encoders once on both sides, then each requested model on labelled rows."""
     ensure_checkpoint_dir(spark)
     rows = stacked(spark, data_dir)
-    features = fit_one_hot_features(rows, maps(spark, data_dir))
-    width = feature_width(features, rows)
-    train = M.training_rows(features.transform(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = {name: _fit_one_hot_model(name, features, train, width) for name in names}
-    finally:
-        train.unpersist()
+    with M.persisted(rows) as kept:
+        features = fit_one_hot_features(kept, maps(spark, data_dir))
+        width = feature_width(features, kept)
+        with M.persisted(M.training_rows(features.transform(kept))) as train:
+            fitted = {name: _fit_one_hot_model(name, features, train, width) for name in names}
     return rows, features, width, fitted
 
 
@@ -251,7 +251,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _folded_training(spark: SparkSession, data_dir: str):
     rows = stacked(spark, data_dir)
-    features = fit_one_hot_features(rows, maps(spark, data_dir))
+    with M.persisted(rows) as kept:
+        features = fit_one_hot_features(kept, maps(spark, data_dir))
     train = (M.training_rows(features.transform(rows)).withColumn("fold", hash_fold("id", NUM_FOLDS))
              .select("id", "features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK))
     return rows, features, train
