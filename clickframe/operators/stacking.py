@@ -38,18 +38,29 @@ def except_rows(rows: DataFrame, remove: DataFrame) -> DataFrame:
     return rows.subtract(remove.select(*rows.columns))
 
 
-def dedupe_sides(stacked: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Collapse exact repeats per (split, key); ids whose rows still disagree are quarantined.
+def dedupe_checked(stacked: DataFrame, key: str = "id") -> DataFrame:
+    """One row per (split, key) with ``status`` 'kept' (all rows agree) or 'conflict', and ``rows``.
 
-    One aggregation per (split, key): the row is kept when the smallest and largest whole
-    rows agree.  Returns ``(kept, quarantine)``; quarantine has one row per id with the
-    number of rows and distinct versions it had.
+    One aggregation per (split, key): the smallest and largest whole rows agree exactly
+    when every row of the key is the same, so no row set is ever collected.  Kept keys
+    carry their columns; conflicting keys carry nulls.
     """
     value_cols = [c for c in stacked.columns if c not in ("split", key)]
     row = F.struct(*value_cols)
     grouped = stacked.groupBy("split", key).agg(
         F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("rows"))
     same = F.col("_lo") == F.col("_hi")
-    kept = grouped.where(same).select("split", key, *[F.col(f"_lo.{c}").alias(c) for c in value_cols])
-    quarantine = grouped.where(~same).select("split", key, "rows")
-    return kept.select(*stacked.columns), quarantine
+    return grouped.select(
+        "split", key, *[F.when(same, F.col(f"_lo.{c}")).alias(c) for c in value_cols], "rows",
+        F.when(same, "kept").otherwise("conflict").alias("status"))
+
+
+def dedupe_sides(stacked: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Collapse exact repeats per (split, key); ids whose rows still disagree are quarantined.
+
+    Returns ``(kept, quarantine)``; quarantine has one row per id with its number of rows.
+    """
+    checked = dedupe_checked(stacked, key)
+    kept = checked.where(F.col("status") == "kept").select(*stacked.columns)
+    quarantine = checked.where(F.col("status") == "conflict").select("split", key, "rows")
+    return kept, quarantine

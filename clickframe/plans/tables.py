@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.operators.ordered import positions, top_per_group
-from clickframe.operators.stacking import dedupe_sides, except_rows as subtract_rows, recover_rows
+from clickframe.operators.stacking import dedupe_checked, except_rows as subtract_rows, recover_rows
 from clickframe.plans.common import CODED_CTE, STACKED_CTE, coded, stacked
 from clickframe.schema import LABELED_COLUMNS, STACKED_SCHEMA, TEST, TRAIN
 from clickframe.session import run_dir
@@ -63,16 +63,17 @@ SELECT id, datetime, siteid, offerid, category, merchant, countrycode, browserid
 """
 
 
-def dedupe_impressions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def dedupe_impressions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per (side, id): exact repeats collapse; ids whose rows disagree go to quarantine.
 
-    The quarantine (split, id, rows) is written as Parquet for review; the kept rows are
-    returned.  Running the job on its own output changes nothing.
+    Kept rows and the quarantine (split, id, rows) are written in one pass to a table
+    partitioned by ``status``; the kept rows are read back.  Running the job on its own
+    output changes nothing.
     """
-    kept, quarantine = dedupe_sides(stacked(spark, data_dir))
-    path = quarantine_path or f"{run_dir(spark, 'dedupe_impressions')}/quarantine"
-    quarantine.write.mode("overwrite").parquet(path)
-    return kept
+    s = stacked(spark, data_dir)
+    path = target or f"{run_dir(spark, 'dedupe_impressions')}/checked"
+    dedupe_checked(s).write.mode("overwrite").partitionBy("status").parquet(path)
+    return spark.read.parquet(path).where(F.col("status") == "kept").select(*s.columns)
 
 
 DEDUPE_IMPRESSIONS_SQL = "WITH" + STACKED_CTE + """,
