@@ -14,9 +14,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write Parquet partitioned by ``partition_by``; ``overwrite`` replaces a previous run's output.
 
-    Rows are clustered on the partition columns first so each task writes few files.
+    Each task writes its own file per partition value it holds.  The rows are not
+    shuffled by the partition columns: with few values (such as a side tag) that would
+    funnel every row of a value through a single task.
     """
-    (df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path))
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
