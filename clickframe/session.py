@@ -10,24 +10,24 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints, stored models and intermediate tables.
 
-    Jobs write checkpoints, stored models and intermediate tables below it, so they
-    survive the loss of any executor.  A local session without the setting gets a
-    fresh private folder; a cluster session without it is a configuration error,
-    because a machine-local folder is not visible to other executors.
+    It is the folder named by ``spark.checkpoint.dir``, or else the session's RDD
+    checkpoint folder, so jobs survive the loss of any executor.  A local session with
+    neither gets a fresh private folder; a cluster session with neither is a
+    configuration error, because a machine-local folder is not visible to executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         return path
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running clickframe jobs")
-    path = tempfile.mkdtemp(prefix="clickframe-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickframe-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

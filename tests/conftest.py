@@ -14,8 +14,9 @@ def spark():
                .config("spark.driver.memory", "6g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickframe-tests-"))
+    configured = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickframe-tests-"))
     yield session
 
 
