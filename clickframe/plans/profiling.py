@@ -341,3 +341,34 @@ CLICK_RATE_BY_LEVEL_SQL = "WITH" + CODED_CTE + ",\nlong AS (\n" + "\n  UNION ALL
 SELECT column_name, level, count(*) AS rows, CAST(sum(click) AS BIGINT) AS clicks, sum(click) / count(*) AS rate
 FROM long GROUP BY column_name, level
 """
+
+# Share given to a level absent from one side, so the stability index stays finite.
+PSI_FLOOR = 1e-6
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each categorical column between labelled and unlabelled rows.
+
+    Built on the per-level shares of :func:`category_drift`: the sum over levels of
+    ``(test - train) * ln(test / train)``, shares floored at 1e-6.  Above about 0.25 a
+    column's mix has shifted enough to retrain or re-check its encoding.
+    """
+    drift = category_drift(spark, data_dir)
+    train = F.greatest(F.col("train_share"), F.lit(PSI_FLOOR))
+    test = F.greatest(F.col("test_share"), F.lit(PSI_FLOOR))
+    return drift.groupBy("column_name").agg(
+        F.sum((test - train) * F.ln(test / train)).alias("psi"), F.count(F.lit(1)).alias("levels"))
+
+
+POPULATION_STABILITY_SQL = "WITH" + CODED_CTE + ",\nlong AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT split, '{c}' AS column_name, CAST({c} AS VARCHAR) AS level FROM coded" for c in _DRIFT_COLUMNS) + """
+),
+n AS (SELECT count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'test') AS n_test FROM coded),
+shares AS (
+  SELECT column_name, level,
+         greatest(count(*) FILTER (WHERE split = 'train') / any_value(n_train), 1e-6) AS tr,
+         greatest(count(*) FILTER (WHERE split = 'test') / any_value(n_test), 1e-6) AS te
+  FROM long, n GROUP BY column_name, level
+)
+SELECT column_name, sum((te - tr) * ln(te / tr)) AS psi, count(*) AS levels FROM shares GROUP BY column_name
+"""
