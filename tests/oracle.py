@@ -30,13 +30,20 @@ def jobs_with_sql() -> dict[str, tuple[object, str]]:
     return found
 
 
+# Spark type names of the DuckDB result types the statements produce.
+SPARK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "FLOAT": "float",
+               "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "DATE": "date"}
+
+
 def duckdb_rows(data_dir: str, sql: str):
+    """Column names, Spark type names and rows of ``sql`` run over the tables of ``data_dir``."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    res = con.execute(sql)
-    return [d[0] for d in res.description], res.fetchall()
+    rel = con.sql(sql)
+    types = [SPARK_TYPES.get(str(t), str(t)) for t in rel.types]
+    return rel.columns, types, rel.fetchall()
 
 
 def _norm(v):

@@ -16,8 +16,9 @@ def test_job_matches_sql(spark, data_root, name, scale):
     fn, sql = JOBS[name]
     df = fn(spark, data_dir)
     got = df.collect()
-    cols, expected = duckdb_rows(data_dir, sql)
+    cols, types, expected = duckdb_rows(data_dir, sql)
     assert df.columns == cols
+    assert [t for _, t in df.dtypes] == types
     ok, only_spark, only_sql = same_rows(got, expected)
     assert ok, f"only in Spark: {only_spark}; only in SQL: {only_sql}"
 
