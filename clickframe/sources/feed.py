@@ -48,17 +48,37 @@ def _field(i: int) -> Column:
     return F.when(quoted, F.expr(f"substring(get(_fields, {i}), 2, length(get(_fields, {i})) - 2)")).otherwise(f)
 
 
-def parse_feed(feed: DataFrame, kind: str) -> DataFrame:
-    """Validate the lines of one kind of landed file ('labeled' or 'unlabeled').
-
-    Returns one row per data line that is not empty after stripping: ``file_name``,
-    ``line_no``, the original ``line``, ``reason`` (null when good) and the typed columns.
+def header_verdicts(feed: DataFrame) -> DataFrame:
+    """``(file_name, header_ok)`` for the header line of every landed file of either kind."""
+    first = _strip(feed.where(F.col("line_no") == 1))
+    ok = F.lit(None).cast("boolean")
+    for kind, prefix in PREFIXES.items():
+        ok = F.when(F.col("file_name").startswith(prefix), F.lower("_clean") == HEADERS[kind].lower()).otherwise(ok)
+    return first.select("file_name", ok.alias("header_ok")).where(F.col("header_ok").isNotNull())
+
+
+def data_lines(feed: DataFrame) -> DataFrame:
+    """Raw data lines (after line 1) of landed files of either kind that are not empty after stripping."""
+    known = F.lit(False)
+    for prefix in PREFIXES.values():
+        known = known | F.col("file_name").startswith(prefix)
+    lines = _strip(feed.where((F.col("line_no") > 1) & known))
+    return lines.where(F.col("_clean") != "").select("file_name", "line_no", "line")
+
+
+def parse_feed(feed: DataFrame, kind: str, headers: DataFrame | None = None) -> DataFrame:
+    """Validate the data lines of one kind of landed file ('labeled' or 'unlabeled').
+
+    ``headers`` gives each file's header verdict (by default, from the line-1 rows of
+    ``feed`` itself).  Returns one row per data line that is not empty after stripping:
+    ``file_name``, ``line_no``, the original ``line``, ``reason`` (null when good) and
+    the typed columns.
     """
     columns = LABELED_COLUMNS if kind == "labeled" else IMPRESSION_COLUMNS
-    lines = _strip(feed.where(F.col("file_name").startswith(PREFIXES[kind])))
-    headers = (lines.where(F.col("line_no") == 1)
-               .select(F.col("file_name").alias("_hfile"), (F.lower("_clean") == HEADERS[kind].lower()).alias("_header_ok")))
-    data = lines.where((F.col("line_no") > 1) & (F.col("_clean") != ""))
+    if headers is None:
+        headers = header_verdicts(feed)
+    headers = headers.select(F.col("file_name").alias("_hfile"), F.col("header_ok").alias("_header_ok"))
+    data = _strip(data_lines(feed).where(F.col("file_name").startswith(PREFIXES[kind])))
     data = data.join(headers, data["file_name"] == headers["_hfile"], "left").drop("_hfile")
     data = data.withColumn("_fields", F.split("_clean", ",", -1))
     raw = {name: _field(i) for i, name in enumerate(columns)}

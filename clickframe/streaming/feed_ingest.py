@@ -3,38 +3,63 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickframe.schema import FEED_SCHEMA, LABELED_COLUMNS, TEST, TRAIN
 from clickframe.session import run_dir
-from clickframe.sources.feed import parse_feed
-from clickframe.streaming.common import table_stream, write_batch, run_until_caught_up
+from clickframe.sources.feed import data_lines, header_verdicts, parse_feed
+from clickframe.streaming.common import BATCH_COLUMN, run_until_caught_up, table_stream, write_batch
 
 INGESTED_COLUMNS = ["file_name", "line_no", "split"] + LABELED_COLUMNS
 
 
-def checked_lines(batch: DataFrame) -> DataFrame:
-    """Validate a batch of feed lines of both kinds: typed columns, side tag, reason and status."""
-    train = parse_feed(batch, "labeled").withColumn("split", F.lit(TRAIN))
-    test = parse_feed(batch, "unlabeled").withColumn("split", F.lit(TEST)).withColumn("click", F.lit(None).cast("int"))
+def checked_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Validate feed data lines of both kinds against header verdicts: typed columns, side, reason, status."""
+    train = parse_feed(lines, "labeled", headers).withColumn("split", F.lit(TRAIN))
+    test = (parse_feed(lines, "unlabeled", headers).withColumn("split", F.lit(TEST))
+            .withColumn("click", F.lit(None).cast("int")))
     both = train.unionByName(test)
     return both.withColumn("status", F.when(F.col("reason").isNull(), "good").otherwise("rejected"))
 
 
+def _batches_before(spark: SparkSession, path: str, schema: str, batch_id: int, inclusive: bool = False) -> DataFrame:
+    """Rows written by earlier micro-batches (and this one, if ``inclusive``) under ``path``."""
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    upto = F.col(BATCH_COLUMN) <= batch_id if inclusive else F.col(BATCH_COLUMN) < batch_id
+    return written.where(upto).select(*[f.split(" ")[0] for f in schema.split(", ")])
+
+
 def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start ingesting every feed file present now; good and rejected lines land under ``out``.
+    """Start ingesting every feed file present now; checked lines land under ``out/table``.
 
-    A landed CSV file is expected whole within one feed file, so its header travels
-    with its lines.  Each micro-batch is written to its own folder, replaced if the
-    batch is replayed after a failure, so restarts neither lose nor double lines.
+    A file's data lines are checked once its header line has arrived, in the same or an
+    earlier micro-batch; until then they wait under ``out/pending``.  Header verdicts are
+    kept under ``out/headers``.  Every micro-batch writes only its own folders, replaced
+    if the batch is replayed after a failure, and reads only what earlier batches wrote,
+    so restarts neither lose nor double lines.
     """
+    table, headers_path, pending_path = f"{out}/table", f"{out}/headers", f"{out}/pending"
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(checked_lines(batch), out, batch_id, ["status"])
+            write_batch(header_verdicts(batch), headers_path, batch_id)
+            known = _batches_before(session, headers_path, "file_name string, header_ok boolean", batch_id, True)
+            waiting = _batches_before(session, pending_path, "file_name string, line_no bigint, line string", batch_id)
+            done = _batches_before(session, table, "file_name string, line_no bigint", batch_id)
+            waiting = waiting.join(done, ["file_name", "line_no"], "left_anti")
+            candidates = data_lines(batch).unionByName(waiting)
+            ready = candidates.join(known.select("file_name"), "file_name", "left_semi")
+            write_batch(checked_lines(ready, known), table, batch_id, ["status"])
+            write_batch(candidates.join(known.select("file_name"), "file_name", "left_anti"), pending_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -45,20 +70,21 @@ def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint:
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """Good rows written so far by :func:`start_feed_ingest`."""
-    return spark.read.parquet(out).where(F.col("status") == "good").select(*INGESTED_COLUMNS)
+    return spark.read.parquet(f"{out}/table").where(F.col("status") == "good").select(*INGESTED_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines written so far, with their reason."""
-    return spark.read.parquet(out).where(F.col("status") == "rejected").select("file_name", "line_no", "reason", "line")
+    return (spark.read.parquet(f"{out}/table").where(F.col("status") == "rejected")
+            .select("file_name", "line_no", "reason", "line"))
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed to the end and return the ingested good rows of both kinds."""
     base = run_dir(spark, "stream_feed_ingest")
     run_until_caught_up(start_feed_ingest(spark, f"{data_dir.rstrip('/')}/impression_feed.parquet",
-                                          f"{base}/table", f"{base}/checkpoint"))
-    return ingested(spark, f"{base}/table")
+                                          f"{base}/out", f"{base}/checkpoint"))
+    return ingested(spark, f"{base}/out")
 
 
 def _ingest_sql() -> str:

@@ -33,8 +33,8 @@ def test_feed_ingest_survives_restarts(spark, small):
     root = tempfile.mkdtemp(prefix="ingest-")
     feed = tables.impression_feed(spark, small)
     landing = f"{root}/landing/"
-    # A landed CSV file arrives whole: its header and lines land in the same feed file.
-    for land in land_in_parts(feed, landing, 3, by="file_name"):
+    # Cut by row position, so a file's header and lines may land in different feed files.
+    for land in land_in_parts(feed, landing, 4):
         land()
         run_until_caught_up(feed_ingest.start_feed_ingest(spark, landing + "*/*.parquet", f"{root}/out", f"{root}/cp"))
     run_until_caught_up(feed_ingest.start_feed_ingest(spark, landing + "*/*.parquet", f"{root}/out", f"{root}/cp"))
@@ -43,7 +43,9 @@ def test_feed_ingest_survives_restarts(spark, small):
     unlabeled = feed_jobs.load_unlabeled_feed(spark, small).withColumn("split", F.lit("test")) \
         .withColumn("click", F.lit(None).cast("int"))
     want = labeled.unionByName(unlabeled).select(*feed_ingest.INGESTED_COLUMNS)
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    rejected = feed_ingest.quarantined(spark, f"{root}/out")
+    assert sorted(rejected.collect(), key=repr) == sorted(feed_jobs.feed_rejects(spark, small).collect(), key=repr)
 
 
 def test_hourly_counts_survive_restarts(spark, small):
