@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorIndexer
@@ -101,10 +101,6 @@ def score_column(kind: str) -> Column:
     return F.when(F.col("complete"), raw)
 
 
-def fit(estimator: Estimator, rows: DataFrame) -> Model:
-    return estimator.fit(rows)
-
-
 def combine(features: PipelineModel, *models: Model) -> PipelineModel:
     """One model from raw rows to predictions: the fitted feature stages, then the model stages."""
     stages = list(features.stages)
@@ -118,7 +114,7 @@ def best_per_id(scored: DataFrame, score: str = "score", keys: tuple[str, ...] =
     return scored.groupBy(*keys).agg(F.max(score).alias(score))
 
 
-def settings(model: Model, names: Mapping[str, str] | None = None) -> str:
+def settings(model: Model) -> str:
     """A model's explicitly chosen settings as ``name=value`` pairs joined by ';'."""
     params = model.extractParamMap()
     pairs = []

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickframe.operators.history import site_history
 from clickframe.plans.common import STACKED_CTE, stacked

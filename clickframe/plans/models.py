@@ -33,6 +33,7 @@ from clickframe.session import ensure_checkpoint_dir, run_dir
 from clickframe.sources import tables
 from clickframe.sources.sinks import read_csv, write_csv
 
+
 def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides stacked, spread over the cores for the model fits' repeated passes."""
     return M.spread(stacked_rows(spark, data_dir))

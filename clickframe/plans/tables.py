@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickframe.operators.ordered import positions, top_per_group
 from clickframe.operators.stacking import dedupe_checked, except_rows as subtract_rows, recover_rows
 from clickframe.plans.common import CODED_CTE, STACKED_CTE, coded, stacked
-from clickframe.schema import LABELED_COLUMNS, STACKED_SCHEMA, TEST, TRAIN
+from clickframe.schema import LABELED_COLUMNS, STACKED_SCHEMA
 from clickframe.session import run_dir
 from clickframe.sources import tables
 from clickframe.sources.sinks import read_partitioned, write_partitioned

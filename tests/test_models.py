@@ -1,7 +1,5 @@
 """Invariants of the model jobs: one score per id, score ranges, reloads and layouts."""
 
-import os
-
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F

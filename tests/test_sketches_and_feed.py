@@ -1,7 +1,5 @@
 """Approximate profiles stay within their stated error; feed validation handles odd lines."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from clickframe.plans import sketches

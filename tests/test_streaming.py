@@ -1,13 +1,11 @@
 """Streaming jobs stopped and restarted on growing input equal the batch answers."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from clickframe.plans import feed as feed_jobs
 from clickframe.plans.models import ordinal_model
-from clickframe.schema import LABELED_COLUMNS
 from clickframe.sources import tables
 from clickframe.streaming import dedupe, feed_ingest, hourly_counts, scoring
 from clickframe.streaming.common import run_until_caught_up
