@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickframe.operators.models import score_column
 from clickframe.schema import IMPRESSION_COLUMNS, UNLABELED_SCHEMA
 from clickframe.session import run_dir
-from clickframe.streaming.common import BATCH_COLUMN, arrival_key, run_until_caught_up, table_stream, write_batch
+from clickframe.streaming.common import run_until_caught_up, table_stream
+from clickframe.streaming.dedupe import ROCKSDB_PROVIDER
+
+ARRIVAL = ["_arrival_time", "_arrival_file", "_arrival_row"]
 
 
-def _ids_written_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    try:
-        written = spark.read.parquet(out)
-    except AnalysisException:
-        return None
-    return written.where(F.col(BATCH_COLUMN) < batch_id).select("id")
+def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit an id's earliest-arriving row the first time the id is seen; later rows are dropped."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(ARRIVAL, kind="mergesort").head(1)
+    state.update((True,))
+    yield first[IMPRESSION_COLUMNS]
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """One row per id, its first arrival (by file time, file and row position), over the whole stream.
+
+    Seen ids live in checkpointed state (one flag per id), so a repeat arriving in any
+    later micro-batch is dropped; within a micro-batch the earliest arrival wins.
+    """
+    arrival = rows.select(*IMPRESSION_COLUMNS,
+                          F.unix_micros(F.col("_metadata.file_modification_time")).alias(ARRIVAL[0]),
+                          F.col("_metadata.file_path").alias(ARRIVAL[1]),
+                          F.col("_metadata.row_index").alias(ARRIVAL[2]))
+    return arrival.groupBy("id").applyInPandasWithState(
+        _first_arrival, UNLABELED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_scoring(spark: SparkSession, model_path: str, source: str, out: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start scoring each new id once, from the first-arriving row of the id.
 
-    Within a micro-batch the earliest arrival of each id is kept (by file time, file and
-    row position); ids written by earlier batches are dropped by an anti-join against
-    the output itself.  A replayed batch overwrites its own folder and sees only earlier
-    batches, so restarts neither lose nor repeat ids.
+    The stored model is applied to the stream of first arrivals and the scores go to a
+    file sink, whose commit log writes each micro-batch exactly once across restarts.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     model = PipelineModel.load(model_path)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("id").agg(F.min_by(F.struct(*IMPRESSION_COLUMNS), F.col("_arrival")).alias("_r"))
-                 .select("_r.*"))
-        seen = _ids_written_before(batch.sparkSession, out, batch_id)
-        if seen is not None:
-            first = first.join(seen, on="id", how="left_anti")
-        scored = model.transform(first).select("id", score_column("classifier").alias("score"))
-        write_batch(scored, out, batch_id)
-
-    rows = table_stream(spark, source, UNLABELED_SCHEMA, max_files_per_trigger).withColumn("_arrival", arrival_key())
-    return (rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    firsts = first_arrivals(table_stream(spark, source, UNLABELED_SCHEMA, max_files_per_trigger))
+    scores = model.transform(firsts).select("id", score_column("classifier").alias("score"))
+    return (scores.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def scores_written(spark: SparkSession, out: str) -> DataFrame:

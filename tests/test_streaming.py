@@ -82,8 +82,11 @@ def test_stream_scores_equal_batch_scores_of_first_arrival(spark, small):
     got = scoring.scores_written(spark, f"{root}/out")
     assert got.count() == got.select("id").distinct().count() == rows.select("id").distinct().count()
     from clickframe.operators.models import score_column
-    batch = model.transform(rows).select("id", score_column("classifier").alias("batch_score"))
+    from clickframe.schema import IMPRESSION_COLUMNS
+    # Parts were cut by row position, so the first arrival of an id is its first row in the table.
+    first = (rows.withColumn("_pos", F.col("_metadata.row_index")).groupBy("id")
+             .agg(F.min_by(F.struct(*IMPRESSION_COLUMNS), "_pos").alias("r")).select("r.*"))
+    batch = model.transform(first).select("id", score_column("classifier").alias("batch_score"))
     joined = got.join(batch, "id")
-    # Each streamed score is the batch score of one of the id's rows.
-    matched = joined.where(F.col("score").eqNullSafe(F.col("batch_score"))).select("id").distinct().count()
-    assert matched == got.count()
+    assert joined.count() == got.count()
+    assert joined.where(~F.col("score").eqNullSafe(F.col("batch_score"))).count() == 0
