@@ -41,7 +41,13 @@ def running_totals(
     callers that need tie-free semantics aggregate to unique keys first.  With
     ``prev_of`` (a single ascending order column), ``prev_<prev_of>`` holds the value of
     that column on the previous row of the group, or null for the first row.
+
+    The per-partition sums and the partition totals both read one range exchange, which
+    Spark computes once and reuses; exchange reuse (on by default) is therefore required.
     """
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Both branches must read one range exchange; two would sample different bounds.
+        raise ValueError("running_totals needs spark.sql.exchange.reuse enabled")
     n = _num_partitions(df, num_partitions)
     sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     inputs = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v) for name, v in values.items()}
