@@ -63,7 +63,9 @@ def fit_one_hot_features(rows: DataFrame, maps: Mapping[str, Mapping[str, int]])
 
     Vocabularies come from a frequency ``StringIndexer`` fitted on ``rows``.  A null (or a
     level never seen in fitting) shares the all-zero code of the least common level, so
-    the vector keeps the k-1 layout whatever arrives at scoring time.
+    the vector keeps the k-1 layout whatever arrives at scoring time.  ``complete`` flags
+    rows with every feature present (only those are scored); ``trainable`` flags rows
+    whose numeric slots are present, so their vector is fully defined for training.
     """
     idx_cols = [f"{b}_index" for b in ONE_HOT_BLOCKS]
     prep = Pipeline(stages=[
@@ -82,6 +84,7 @@ def fit_one_hot_features(rows: DataFrame, maps: Mapping[str, Mapping[str, int]])
     assembled = [f"{c}_vec" if c in ONE_HOT_BLOCKS else c for c in ONE_HOT_ORDER]
     stages: list[Transformer] = list(prep.stages) + [
         cap, encoder_model, complete_stage(ONE_HOT_ORDER),
+        complete_stage([c for c in ONE_HOT_ORDER if c not in ONE_HOT_BLOCKS], out="trainable"),
         VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep")]
     return PipelineModel(stages=stages)
 

@@ -84,9 +84,9 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         kept.unpersist()
 
 
-def training_rows(featured: DataFrame, label: str = "click") -> DataFrame:
-    """Labelled rows whose features are all present, with a 0/1 ``label`` (click 1 positive)."""
-    return (featured.where((F.col("split") == TRAIN) & F.col("complete"))
+def training_rows(featured: DataFrame, label: str = "click", flag: str = "complete") -> DataFrame:
+    """Labelled rows passing ``flag`` (by default: all features present), with a 0/1 ``label``."""
+    return (featured.where((F.col("split") == TRAIN) & F.col(flag))
             .withColumn("label", positive_label(label)))
 
 

@@ -1,10 +1,11 @@
 """Click-model jobs: ordinal and one-hot features, five model kinds, tuning and stacking.
 
-Feature encoders are fitted once on both sides stacked together and applied to both;
-models train on labelled rows whose features are all present, and score every distinct
-unlabelled id (an id on several rows keeps its highest score; an id whose features stay
-incomplete gets a null score).  Training features are persisted for the fits and
-released afterwards.
+Feature encoders are fitted once on both sides stacked together and applied to both.
+Ordinal models train on labelled rows whose ten features are all present; one-hot
+models on every labelled row whose vector is defined (a missing category is its block's
+all-zero code).  Every distinct unlabelled id is scored: an id on several rows keeps its
+highest score, and an id whose features stay incomplete gets a null score.  Inputs are
+persisted for the passes of each fit and released afterwards.
 """
 
 from __future__ import annotations
@@ -165,7 +166,8 @@ def fit_one_hot_models(spark: SparkSession, data_dir: str, names: list[str] = ON
     with M.persisted(rows) as kept:
         features = fit_one_hot_features(kept, maps(spark, data_dir))
         width = feature_width(features, kept)
-        with M.persisted(M.training_rows(features.transform(kept))) as train:
+        # Every labelled row whose vector is defined trains; a null block is its all-zero code.
+        with M.persisted(M.training_rows(features.transform(kept), flag="trainable")) as train:
             fitted = {name: _fit_one_hot_model(name, features, train, width) for name in names}
     return rows, features, width, fitted
 
@@ -254,7 +256,8 @@ def _folded_training(spark: SparkSession, data_dir: str):
     rows = stacked(spark, data_dir)
     with M.persisted(rows) as kept:
         features = fit_one_hot_features(kept, maps(spark, data_dir))
-    train = (M.training_rows(features.transform(rows)).withColumn("fold", hash_fold("id", NUM_FOLDS))
+    train = (M.training_rows(features.transform(rows), flag="trainable")
+             .withColumn("fold", hash_fold("id", NUM_FOLDS))
              .select("id", "features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK))
     return rows, features, train
 
@@ -328,7 +331,7 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     def fit_base(name: str, where):
         if name == "decision_tree":
             return _fit_indexed_tree(ordinal, keyed, where)
-        train = M.training_rows(one_hot.transform(keyed))
+        train = M.training_rows(one_hot.transform(keyed), flag="trainable")
         if where is not None:
             train = train.where(where)
         est = M.forest_classifier() if name == "forest_classifier" else M.boosted_classifier()
