@@ -31,7 +31,10 @@ def jobs() -> dict[str, Callable]:
                 if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                     continue
                 sig = inspect.signature(fn)
-                if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
+                params = list(sig.parameters.values())
+                extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+                if ([p.name for p in params[:2]] == ["spark", "data_dir"] and not extra_required
+                        and sig.return_annotation == "DataFrame"):
                     found[name] = fn
     return found
 
