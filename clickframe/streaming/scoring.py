@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from clickframe.streaming.dedupe import ROCKSDB_PROVIDER
 
 ARRIVAL = ["_arrival_time", "_arrival_file", "_arrival_row"]
 
+# The state function runs in Python workers; ship it by value so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit an id's earliest-arriving row the first time the id is seen; later rows are dropped."""
