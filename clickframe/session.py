@@ -47,3 +47,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = f"{shared_dir(spark).rstrip('/')}/rdd"
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+# Target size of one shuffle partition; adaptive execution coalesces or splits around it.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per 256 MB of input (never fewer than two per
+    core), adaptive execution coalesces small ones and splits skewed joins, and file
+    splits stay at 256 MB.  Pass these to ``SparkSession.builder.config`` when starting a
+    cluster session; the jobs themselves never change session settings.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
