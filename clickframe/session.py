@@ -51,17 +51,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Target size of one shuffle partition; adaptive execution coalesces or splits around it.
 PARTITION_BYTES = 256 * 1024 * 1024
+# Input bytes per initial shuffle partition (shuffles carry pruned, pre-aggregated rows),
+# and the most partitions a shuffle starts with, to bound per-block bookkeeping.
+INPUT_BYTES_PER_PARTITION = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 
-    Shuffle partitions start at about one per 256 MB of input (never fewer than two per
-    core), adaptive execution coalesces small ones and splits skewed joins, and file
-    splits stay at 256 MB.  Pass these to ``SparkSession.builder.config`` when starting a
+    Shuffles start with about one partition per GB of input (never fewer than two per
+    core, at most 100,000), adaptive execution coalesces them towards 256 MB and splits
+    skewed joins, and file splits stay at 256 MB.  Pass these to ``SparkSession.builder.config`` when starting a
     cluster session; the jobs themselves never change session settings.
     """
-    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, -(-input_bytes // INPUT_BYTES_PER_PARTITION)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
