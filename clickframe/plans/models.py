@@ -58,7 +58,7 @@ def _scores(model: PipelineModel, rows: DataFrame, kind: str = "classifier") ->
 def _write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Store a small JSON report of a run next to its output."""
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "report string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
 
 
 # ---------------------------------------------------------------- ordinal forest

@@ -18,7 +18,8 @@ def stage_impressions(spark: SparkSession, data_dir: str, target: str | None = N
     """Stack both sides with a side tag and store them as Parquet partitioned by side.
 
     Later jobs read one side by partition pruning instead of re-reading both inputs.
-    The target is overwritten, so a rerun replaces the previous run's output.
+    Each run writes a new folder (by default under the shared folder), so a rerun never
+    deletes what an earlier run wrote; readers take the newest run.
     """
     path = target or f"{run_dir(spark, 'stage_impressions')}/impressions"
     write_partitioned(stacked(spark, data_dir), path, ["split"])
@@ -72,7 +73,7 @@ def dedupe_impressions(spark: SparkSession, data_dir: str, target: str | None =
     """
     s = stacked(spark, data_dir)
     path = target or f"{run_dir(spark, 'dedupe_impressions')}/checked"
-    dedupe_checked(s).write.mode("overwrite").partitionBy("status").parquet(path)
+    dedupe_checked(s).write.mode("errorifexists").partitionBy("status").parquet(path)
     return spark.read.parquet(path).where(F.col("status") == "kept").select(*s.columns)
 
 

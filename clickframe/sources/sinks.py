@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_by``; ``overwrite`` replaces a previous run's output.
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write Parquet partitioned by ``partition_by``, by default refusing to touch an existing ``path``.
 
     Each task writes its own file per partition value it holds.  The rows are not
     shuffled by the partition columns: with few values (such as a side tag) that would

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickframe.schema import FEED_SCHEMA, LABELED_COLUMNS, TEST, TRAIN
 from clickframe.session import run_dir
 from clickframe.sources.feed import data_lines, header_verdicts, parse_feed
-from clickframe.streaming.common import BATCH_COLUMN, run_until_caught_up, table_stream, write_batch
+from clickframe.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
 INGESTED_COLUMNS = ["file_name", "line_no", "split"] + LABELED_COLUMNS
 
@@ -25,25 +24,15 @@ def checked_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return both.withColumn("status", F.when(F.col("reason").isNull(), "good").otherwise("rejected"))
 
 
-def _batches_before(spark: SparkSession, path: str, schema: str, batch_id: int, inclusive: bool = False) -> DataFrame:
-    """Rows written by earlier micro-batches (and this one, if ``inclusive``) under ``path``."""
-    try:
-        written = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    upto = F.col(BATCH_COLUMN) <= batch_id if inclusive else F.col(BATCH_COLUMN) < batch_id
-    return written.where(upto).select(*[f.split(" ")[0] for f in schema.split(", ")])
-
-
 def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start ingesting every feed file present now; checked lines land under ``out/table``.
 
     A file's data lines are checked once its header line has arrived, in the same or an
     earlier micro-batch; until then they wait under ``out/pending``.  Header verdicts are
-    kept under ``out/headers``.  Every micro-batch writes only its own folders, replaced
-    if the batch is replayed after a failure, and reads only what earlier batches wrote,
-    so restarts neither lose nor double lines.
+    kept under ``out/headers``.  Every micro-batch writes a new attempt folder and reads
+    only the chosen attempts of earlier batches, so a replay after a failure neither
+    loses nor doubles lines, and nothing is ever deleted.
     """
     table, headers_path, pending_path = f"{out}/table", f"{out}/headers", f"{out}/pending"
 
@@ -52,9 +41,9 @@ def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(header_verdicts(batch), headers_path, batch_id)
-            known = _batches_before(session, headers_path, "file_name string, header_ok boolean", batch_id, True)
-            waiting = _batches_before(session, pending_path, "file_name string, line_no bigint, line string", batch_id)
-            done = _batches_before(session, table, "file_name string, line_no bigint", batch_id)
+            known = read_batches(session, headers_path, "file_name string, header_ok boolean", batch_id, True)
+            waiting = read_batches(session, pending_path, "file_name string, line_no bigint, line string", batch_id)
+            done = read_batches(session, table, "file_name string, line_no bigint", batch_id)
             waiting = waiting.join(done, ["file_name", "line_no"], "left_anti")
             candidates = data_lines(batch).unionByName(waiting)
             ready = candidates.join(known.select("file_name"), "file_name", "left_semi")
@@ -68,15 +57,21 @@ def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint:
             .trigger(availableNow=True).start())
 
 
+_TABLE_SCHEMA = ("file_name string, line_no bigint, split string, id string, datetime timestamp_ntz, "
+                 "siteid bigint, offerid bigint, category bigint, merchant bigint, countrycode string, "
+                 "browserid string, devid string, click int, reason string, line string, status string")
+
+
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """Good rows written so far by :func:`start_feed_ingest`."""
-    return spark.read.parquet(f"{out}/table").where(F.col("status") == "good").select(*INGESTED_COLUMNS)
+    rows = read_batches(spark, f"{out}/table", _TABLE_SCHEMA)
+    return rows.where(F.col("status") == "good").select(*INGESTED_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines written so far, with their reason."""
-    return (spark.read.parquet(f"{out}/table").where(F.col("status") == "rejected")
-            .select("file_name", "line_no", "reason", "line"))
+    rows = read_batches(spark, f"{out}/table", _TABLE_SCHEMA)
+    return rows.where(F.col("status") == "rejected").select("file_name", "line_no", "reason", "line")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

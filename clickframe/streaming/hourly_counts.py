@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickframe.schema import LABELED_SCHEMA
 from clickframe.session import run_dir
-from clickframe.streaming.common import BATCH_COLUMN, run_until_caught_up, table_stream, write_batch
+from clickframe.streaming.common import BATCH_COLUMN, read_batches, run_until_caught_up, table_stream, write_batch
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current totals: for each group, the row written by the latest batch that changed it."""
-    updates = spark.read.parquet(out)
+    updates = read_batches(spark, out, "window_start timestamp_ntz, countrycode string, rows bigint, clicks bigint, "
+                                       f"{BATCH_COLUMN} int")
     w = Window.partitionBy("window_start", "countrycode").orderBy(F.col(BATCH_COLUMN).desc())
     latest = updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.select("window_start", "countrycode", "rows", "clicks")

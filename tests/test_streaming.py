@@ -90,3 +90,21 @@ def test_stream_scores_equal_batch_scores_of_first_arrival(spark, small):
     joined = got.join(batch, "id")
     assert joined.count() == got.count()
     assert joined.where(~F.col("score").eqNullSafe(F.col("batch_score"))).count() == 0
+
+
+def test_replayed_batches_are_read_once_and_unfinished_attempts_ignored(spark):
+    from clickframe.streaming.common import read_batches, write_batch
+
+    root = tempfile.mkdtemp(prefix="attempts-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)  # a replay of batch 0 after a failure
+    write_batch(rows.where("k = 2"), root, 1)
+    # An attempt whose write never finished carries no success marker.
+    rows.write.parquet(f"{root}/batch_id=2/attempt=unfinished")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    marker = hadoop(f"{root}/batch_id=2/attempt=unfinished/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, False)
+    got = read_batches(spark, root, "k int, v string, batch_id int")
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 0), (2, "b", 0), (2, "b", 1)]
+    assert read_batches(spark, root, "k int", before=1).count() == 2
