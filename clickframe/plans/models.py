@@ -323,37 +323,44 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     rows = stacked(spark, data_dir)
     code_maps = maps(spark, data_dir)
-    one_hot = fit_one_hot_features(rows, code_maps)
-    ordinal = fit_ordinal_features(rows, code_maps)
+    with M.persisted(rows) as kept:
+        one_hot = fit_one_hot_features(kept, code_maps)
+        ordinal = fit_ordinal_features(kept, code_maps)
     keyed = (rows.withColumn("fold", F.when(F.col("split") == TRAIN, hash_fold("id", NUM_FOLDS)))
              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
 
-    def fit_base(name: str, where):
-        if name == "decision_tree":
-            return _fit_indexed_tree(ordinal, keyed, where)
-        train = M.training_rows(one_hot.transform(keyed), flag="trainable")
-        if where is not None:
-            train = train.where(where)
-        est = M.forest_classifier() if name == "forest_classifier" else M.boosted_classifier()
-        return M.combine(one_hot, est.fit(train))
-
-    def base_scores(model: PipelineModel, part: DataFrame, name: str) -> DataFrame:
-        return model.transform(part).select("_row", M.score_column("classifier").alias(name))
-
-    labelled = keyed.where(F.col("split") == TRAIN)
-    test = keyed.where(F.col("split") == TEST)
-    oof, full = labelled.select("_row", "id", "click"), test.select("_row", "id")
-    for name in _BASES:
-        parts = None
-        for fold in range(NUM_FOLDS):
-            model = fit_base(name, F.col("fold") != fold)
-            part = base_scores(model, labelled.where(F.col("fold") == fold), name)
-            parts = part if parts is None else parts.unionByName(part)
-        oof = oof.join(parts, "_row", "left")
-        full = full.join(base_scores(fit_base(name, None), test, name), "_row", "left")
-    assemble = VectorAssembler(inputCols=_BASES, outputCol="base_scores", handleInvalid="skip")
-    train = assemble.transform(oof.withColumn("label", (F.col("click") == 1).cast("double")))
-    lr = M.stacker().fit(train)
+    with M.persisted(one_hot.transform(keyed)) as by_one_hot, M.persisted(ordinal.transform(keyed)) as by_ordinal:
+        def fit_base(name: str, where) -> tuple[PipelineModel, DataFrame]:
+            """Model stages fitted on the featured labelled rows passing ``where``, and their feature table."""
+            if name == "decision_tree":
+                train = M.training_rows(by_ordinal)
+                train = train if where is None else train.where(where)
+                with M.persisted(train) as fit_rows:
+                    indexer, tree = M.indexed_tree()
+                    indexer_model = indexer.fit(fit_rows)
+                    return PipelineModel(stages=[indexer_model, tree.fit(indexer_model.transform(fit_rows))]), by_ordinal
+            train = M.training_rows(by_one_hot, flag="trainable")
+            train = train if where is None else train.where(where)
+            est = M.forest_classifier() if name == "forest_classifier" else M.boosted_classifier()
+            return PipelineModel(stages=[est.fit(train)]), by_one_hot
+
+        def base_scores(model: PipelineModel, part: DataFrame, name: str) -> DataFrame:
+            return model.transform(part).select("_row", M.score_column("classifier").alias(name))
+
+        oof = keyed.where(F.col("split") == TRAIN).select("_row", "id", "click")
+        full = keyed.where(F.col("split") == TEST).select("_row", "id")
+        for name in _BASES:
+            parts = None
+            for fold in range(NUM_FOLDS):
+                model, featured = fit_base(name, F.col("fold") != fold)
+                part = base_scores(model, featured.where((F.col("split") == TRAIN) & (F.col("fold") == fold)), name)
+                parts = part if parts is None else parts.unionByName(part)
+            oof = oof.join(parts, "_row", "left")
+            model, featured = fit_base(name, None)
+            full = full.join(base_scores(model, featured.where(F.col("split") == TEST), name), "_row", "left")
+        assemble = VectorAssembler(inputCols=_BASES, outputCol="base_scores", handleInvalid="skip")
+        train = assemble.transform(oof.withColumn("label", (F.col("click") == 1).cast("double")))
+        lr = M.stacker().fit(train)
     complete = " AND ".join(f"{b} IS NOT NULL" for b in _BASES)
     scored = lr.transform(VectorAssembler(inputCols=_BASES, outputCol="base_scores", handleInvalid="keep")
                           .transform(full))

@@ -83,3 +83,9 @@ def test_five_models_score_every_id_once(spark, small):
     counts = {r.model: (r[1], r[2]) for r in out.groupBy("model").agg(F.count("*"), F.count_distinct("id")).collect()}
     assert set(counts) == set(models.ONE_HOT_MODELS)
     assert all(c == (n, n) for c in counts.values())
+
+
+def test_stacked_ensemble_scores_every_id(spark, small):
+    out = models.stacked_ensemble(spark, small)
+    assert out.count() == out.select("id").distinct().count() == distinct_test_ids(spark, small)
+    assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
