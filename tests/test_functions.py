@@ -124,3 +124,20 @@ def test_positions_have_no_gaps(spark):
     stats = pos.groupBy("g").agg(F.min("position"), F.max("position"), F.count("*"), F.count_distinct("position"))
     for r in stats.collect():
         assert r[1] == 1 and r[2] == r[3] == r[4]
+
+
+def test_scale_settings_bound_partitions():
+    from clickframe.session import scale_settings
+
+    huge = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(scale_settings(10 ** 6, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_lists_jobs():
+    from clickframe.__main__ import jobs
+
+    registry = jobs()
+    assert {"ordinal_forest_click_scores", "null_counts", "stream_feed_ingest"} <= set(registry)
+    assert "ordinal_model" not in registry and "load_feed" not in registry
