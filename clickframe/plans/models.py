@@ -108,7 +108,7 @@ def model_save_reload_scores(spark: SparkSession, data_dir: str, target: str | N
 def holdout_auc_by_time(spark: SparkSession, data_dir: str, cutoff: dt.datetime = HOLDOUT_CUTOFF) -> DataFrame:
     """Fit the ordinal forest (and its fill values) on earlier days; AUC on the last day."""
     labeled = tables.labeled(spark, data_dir).where(F.col("datetime").isNotNull())
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     fit_rows = labeled.where(F.col("datetime") < cut).withColumn("split", F.lit(TRAIN))
     held = labeled.where(F.col("datetime") >= cut).withColumn("split", F.lit(TEST))
     model = ordinal_model(spark, data_dir, fit_rows)

@@ -37,7 +37,7 @@ FROM (SELECT DISTINCT id FROM labeled_impressions)
 
 def time_holdout_split(spark: SparkSession, data_dir: str, cutoff: dt.datetime = HOLDOUT_CUTOFF) -> DataFrame:
     """Tag each labelled row 'fit' (before the cut-off), 'holdout' (from it on) or 'undated'."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     part = (F.when(F.col("datetime").isNull(), "undated").when(F.col("datetime") < cut, "fit").otherwise("holdout"))
     return tables.labeled(spark, data_dir).select("id", "datetime", part.alias("part"))
 
