@@ -3,8 +3,8 @@
 A vocabulary numbers the distinct non-null values (as text) of a column from 0, the
 commonest first, ties broken by the text in binary order -- the order a frequency
 ``StringIndexer`` uses.  Vocabularies are small (one row per level), so they are
-collected, size-checked, and inlined as literal maps; rows are then indexed inside
-whole-stage codegen without a join.
+collected and size-checked; rows are then indexed by a hash join against the
+broadcast vocabulary, whose size is that proven bound.
 """
 
 from __future__ import annotations
@@ -49,7 +49,11 @@ def collect_vocabulary(vocab: DataFrame, max_levels: int = MAX_LEVELS) -> dict[s
 
 
 def index_column(col: Column | str, levels: Sequence[str]) -> Column:
-    """Index of a value's text in ``levels``; null or unseen values take ``len(levels)``."""
+    """Index of a value's text in ``levels`` as one expression; null or unseen values take ``len(levels)``.
+
+    A map lookup scans its keys, so this suits short level lists; long vocabularies are
+    applied with :func:`index_rows`, a broadcast hash join.
+    """
     if isinstance(col, str):
         col = F.col(col)
     if not levels:
@@ -58,6 +62,29 @@ def index_column(col: Column | str, levels: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(lookup, col.cast("string")), F.lit(len(levels))).cast("int")
 
 
+def vocabulary_table(spark, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(column_name, level, level_index)`` from collected levels, for a broadcast join."""
+    rows = [(name, level, i) for name, lv in levels.items() for i, level in enumerate(lv)]
+    return spark.createDataFrame(rows, "column_name string, level string, level_index int")
+
+
+def index_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+               levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(*keys, column_name, level, level_index)`` per row and column; null or unseen levels take k.
+
+    Rows go to long format and meet the broadcast vocabulary in a hash join, one lookup
+    per value whatever the vocabulary size (bounded by :data:`MAX_LEVELS`).
+    """
+    long = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns])))
+    vocab = F.broadcast(vocabulary_table(df.sparkSession, {c: levels.get(c, []) for c in columns})
+                        .withColumnRenamed("level", "_level").withColumnRenamed("column_name", "_column"))
+    joined = long.join(vocab, (F.col("column_name") == F.col("_column")) & (F.col("level") == F.col("_level")), "left")
+    sizes = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(len(levels.get(c, []))))])
+    index = F.coalesce(F.col("level_index"), F.try_element_at(sizes, F.col("column_name"))).cast("int")
+    return joined.select(*keys, "column_name", "level", index.alias("level_index"))
+
+
 def one_hot_offsets(order: Sequence[str], blocks: Mapping[str, Sequence[str]]) -> dict[str, int]:
     """First slot of each column: numeric columns take one slot, a block of k levels k-1."""
     offsets, slot = {}, 0
@@ -76,17 +103,18 @@ def one_hot_entries(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for its last level, a null or an unseen value.
     """
     offsets = one_hot_offsets(order, blocks)
-    entries = []
-    for name in order:
-        if name in blocks:
-            k = len(blocks[name])
-            idx = index_column(name, blocks[name])
-            entries.append(F.struct(F.when(idx < k - 1, idx + offsets[name]).alias("slot"),
-                                    F.when(idx < k - 1, F.lit(1.0)).alias("value")))
-        else:
-            entries.append(F.struct(F.lit(offsets[name]).alias("slot"), F.col(name).cast("double").alias("value")))
-    exploded = df.select(*keys, F.inline(F.array(*entries)))
-    return exploded.where(F.col("value").isNotNull() & (F.col("value") != 0)).withColumn("slot", F.col("slot").cast("int"))
+    numeric = [c for c in order if c not in blocks]
+    values = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(offsets[c]).alias("slot"), F.col(c).cast("double").alias("value")) for c in numeric])))
+    values = values.where(F.col("value").isNotNull() & (F.col("value") != 0))
+    block_names = [c for c in order if c in blocks]
+    indexed = index_rows(df, keys, block_names, blocks)
+    last = F.create_map(*[x for c in block_names for x in (F.lit(c), F.lit(len(blocks[c]) - 1))])
+    start = F.create_map(*[x for c in block_names for x in (F.lit(c), F.lit(offsets[c]))])
+    hot = (indexed.where(F.col("level_index") < F.try_element_at(last, F.col("column_name")))
+           .select(*keys, (F.try_element_at(start, F.col("column_name")) + F.col("level_index")).alias("slot"),
+                   F.lit(1.0).alias("value")))
+    return values.unionByName(hot).withColumn("slot", F.col("slot").cast("int"))
 
 
 def ordinal_entries(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

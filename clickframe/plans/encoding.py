@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickframe.operators.profile import fill_values, learn_modes
 from clickframe.operators.vocab import (
-    collect_vocabulary, index_column, level_counts, one_hot_entries, one_hot_offsets, ordinal_entries, rank_levels,
+    collect_vocabulary, index_rows, level_counts, one_hot_entries, one_hot_offsets, ordinal_entries, rank_levels,
     vocabulary)
 from clickframe.plans.common import CODED_CTE, coded
 from clickframe.schema import MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES, TRAIN
@@ -84,13 +84,11 @@ def index_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's index of each indexed column, and the level that index maps back to."""
     c = coded(spark, data_dir)
     levels = collect_vocabulary(vocabulary(c, INDEXED_COLUMNS))
-    entries = []
-    for name in INDEXED_COLUMNS:
-        lv = levels.get(name, [])
-        idx = index_column(name, lv)
-        text = F.try_element_at(F.array(*[F.lit(x) for x in lv]), idx + 1) if lv else F.lit(None).cast("string")
-        entries.append(F.struct(F.lit(name).alias("column_name"), idx.alias("level_index"), text.alias("level_text")))
-    return c.select("split", "id", F.inline(F.array(*entries)))
+    indexed = index_rows(c, ["split", "id"], INDEXED_COLUMNS, levels)
+    # A known level maps back to itself; the extra index (null or unseen) to null.
+    sizes = F.create_map(*[x for name in INDEXED_COLUMNS for x in (F.lit(name), F.lit(len(levels.get(name, []))))])
+    text = F.when(F.col("level_index") < F.try_element_at(sizes, F.col("column_name")), F.col("level"))
+    return indexed.select("split", "id", "column_name", "level_index", text.alias("level_text"))
 
 
 INDEX_TO_STRING_SQL = "WITH" + CODED_CTE + "," + _sql_vocab("coded", INDEXED_COLUMNS) + ",\nrows_long AS (\n" + \
