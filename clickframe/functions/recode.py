@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clickframe.schema import CODE_COLUMNS
 
-# A recode table is a small lookup; refuse to inline anything larger than this.
-MAX_RULES = 10_000
+# A recode table is a small lookup inlined as a literal map, which Spark searches key by
+# key; refuse to inline anything larger than this (join such a table instead).
+MAX_RULES = 1_000
 
 
 def code_maps(rules: DataFrame, max_rules: int = MAX_RULES) -> dict[str, dict[str, int]]:
