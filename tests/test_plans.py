@@ -40,3 +40,10 @@ def test_ordered_jobs_range_partition_instead_of_one_window_per_group(spark, sma
         df.write.format("noop").mode("overwrite").save()
         plan = plan_of(df)
         assert "rangepartitioning" in plan
+
+
+def test_profiles_scan_each_table_once(spark, small):
+    for df in (profiling.null_counts(spark, small), profiling.value_counts(spark, small),
+               profiling.daily_profile(spark, small)):
+        plan = plan_of(df)
+        assert plan.count("FileScan parquet") == 2, plan
