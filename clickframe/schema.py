@@ -58,7 +58,7 @@ CODE_COLUMNS = {"browserid": "browser_code", "countrycode": "country_code", "dev
 # Categorical input columns profiled by frequency tables.
 CATEGORICAL_COLUMNS = ["siteid", "offerid", "category", "merchant", "countrycode", "browserid", "devid"]
 
-# Fixed fill values of the original workflow: the commonest site, Firefox (2) and Mobile (1).
+# Fixed fill values: site 3696590, browser code 2 (Firefox) and device code 1 (Mobile).
 FILL_CONSTANTS = {"siteid": 3696590, "browser_code": 2, "device_code": 1}
 
 # Columns whose missing values are imputed with a learned mode.
