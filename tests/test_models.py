@@ -89,3 +89,22 @@ def test_stacked_ensemble_scores_every_id(spark, small):
     out = models.stacked_ensemble(spark, small)
     assert out.count() == out.select("id").distinct().count() == distinct_test_ids(spark, small)
     assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_native_vocabulary_matches_string_indexer_and_inverts(spark, small):
+    from pyspark.ml.feature import IndexToString, StringIndexer
+
+    from clickframe.operators.vocab import collect_vocabulary, vocabulary
+    from clickframe.plans.common import coded
+
+    rows = coded(spark, small)
+    columns = ["category", "merchant", "countrycode", "devid", "browser_code"]
+    indexer = StringIndexer(inputCols=columns, outputCols=[f"{c}_i" for c in columns], handleInvalid="keep",
+                            stringOrderType="frequencyDesc").fit(rows)
+    native = collect_vocabulary(vocabulary(rows, columns))
+    assert [list(labels) for labels in indexer.labelsArray] == [native[c] for c in columns]
+    indexed = indexer.transform(rows)
+    for c, labels in zip(columns, indexer.labelsArray):
+        present = indexed.where(F.col(c).isNotNull())
+        back = IndexToString(inputCol=f"{c}_i", outputCol=f"{c}_back", labels=list(labels)).transform(present)
+        assert back.where(F.col(c).cast("string") != F.col(f"{c}_back")).count() == 0
