@@ -75,7 +75,8 @@ def read_batches(spark: SparkSession, out: str, schema: str, before: int | None
         return spark.createDataFrame([], schema)
     paths = [f"{out.rstrip('/')}/{BATCH_COLUMN}={b}/{ATTEMPT_COLUMN}={a}" for b, a in sorted(chosen.items())]
     names = [field.strip().split(" ")[0] for field in schema.split(",")]
-    return spark.read.option("basePath", out).parquet(*paths).select(*names)
+    # The schema is given, not inferred: a batch that wrote no rows leaves no data files.
+    return spark.read.schema(schema).option("basePath", out).parquet(*paths).select(*names)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

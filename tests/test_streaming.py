@@ -108,3 +108,21 @@ def test_replayed_batches_are_read_once_and_unfinished_attempts_ignored(spark):
     got = read_batches(spark, root, "k int, v string, batch_id int")
     assert sorted(map(tuple, got.collect())) == [(1, "a", 0), (2, "b", 0), (2, "b", 1)]
     assert read_batches(spark, root, "k int", before=1).count() == 2
+
+
+def test_feed_lines_wait_for_a_header_that_lands_later(spark, small):
+    root = tempfile.mkdtemp(prefix="ingest-late-")
+    feed = tables.impression_feed(spark, small)
+    landing = f"{root}/landing/"
+    # Data lines land first, every header line only afterwards.
+    feed.where("line_no > 1").coalesce(1).write.parquet(f"{landing}part-000")
+    run_until_caught_up(feed_ingest.start_feed_ingest(spark, landing + "*/*.parquet", f"{root}/out", f"{root}/cp"))
+    assert feed_ingest.ingested(spark, f"{root}/out").count() == 0
+    feed.where("line_no = 1").coalesce(1).write.parquet(f"{landing}part-001")
+    run_until_caught_up(feed_ingest.start_feed_ingest(spark, landing + "*/*.parquet", f"{root}/out", f"{root}/cp"))
+    got = feed_ingest.ingested(spark, f"{root}/out")
+    labeled = feed_jobs.load_labeled_feed(spark, small).withColumn("split", F.lit("train"))
+    unlabeled = feed_jobs.load_unlabeled_feed(spark, small).withColumn("split", F.lit("test")) \
+        .withColumn("click", F.lit(None).cast("int"))
+    want = labeled.unionByName(unlabeled).select(*feed_ingest.INGESTED_COLUMNS)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
