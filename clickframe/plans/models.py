@@ -113,12 +113,14 @@ def holdout_auc_by_time(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     held = labeled.where(F.col("datetime") >= cut).withColumn("split", F.lit(TEST))
     model = ordinal_model(spark, data_dir, fit_rows)
     scored = model.transform(held).select(F.col("click").alias("label"), M.score_column("classifier").alias("score"))
-    auc = exact_auc(scored.where(F.col("score").isNotNull()).withColumn("g", F.lit(1)), ["g"]).select("g", "auc")
+    auc = exact_auc(scored.where(F.col("score").isNotNull()).withColumn("g", F.lit(1)), ["g"])
     counts = labeled.agg(F.count_if(F.col("datetime") < cut).alias("fit_rows"),
                          F.count_if(F.col("datetime") >= cut).alias("test_rows"),
-                         F.count_if((F.col("datetime") >= cut) & (F.col("click") == 1)).alias("positives")
-                         ).withColumn("g", F.lit(1))
-    return counts.join(auc, on="g", how="left").select("fit_rows", "test_rows", "positives", "auc")
+                         F.count_if((F.col("datetime") >= cut) & (F.col("click") == 1)).alias("positives"))
+    # Two one-row results meet in a union and one aggregate rather than a join.
+    parts = counts.withColumn("auc", F.lit(None).cast("double")).unionByName(
+        auc.select(*[F.lit(None).cast("bigint").alias(c) for c in ("fit_rows", "test_rows", "positives")], "auc"))
+    return parts.agg(*[F.max(c).alias(c) for c in ("fit_rows", "test_rows", "positives", "auc")])
 
 
 def decision_tree_indexed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from clickframe.plans.common import stacked
 from tests.oracle import jobs_with_sql
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 JOBS = jobs_with_sql()
 
 
@@ -18,10 +19,10 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_python_in_plans(spark, small, name):
+def test_no_python_or_all_pairs_joins_in_plans(spark, small, name):
     fn, _ = JOBS[name]
     plan = plan_of(fn(spark, small))
-    assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PYTHON_NODES + PAIR_NODES), plan
 
 
 def test_scans_read_only_needed_columns(spark, small):
