@@ -9,6 +9,7 @@ executors then number the pieces of each length and look their places up.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,24 +32,52 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(vocabulary)
+# Byte-level vocabularies write each byte as a printable character: itself where it is one, else from 256 upwards.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+# Letters below this one have no combining forms to normalise.
+PLAIN_LETTERS_END = "\u0250"
+
+
+class WordEncoder:
+    """Token ids of words, as little-endian unsigned 32-bit numbers.
+
+    The tokenizer drops white space and never joins letters with other characters, so a text can
+    be encoded word by word, a final comma or full stop apart, and runs of plain lower-case
+    letters go to the tokenizer's model directly, which takes a quarter of the time.
+    """
 
-    def encode(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.memo = Memo(self._encode)
 
-    memo = Memo(encode)  # the tokenizer drops white space, so words can be encoded one by one
+    def _encode(self, word: bytes) -> bytes:
+        if word[-1:] in (b",", b".") and word[-2:-1].isalnum():
+            return self.memo[word[:-1]] + self.memo[word[-1:]]
+        text = word.decode()
+        if text.isalpha() and text == text.lower() and max(text) < PLAIN_LETTERS_END:
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __call__(self, text: bytes | None) -> bytes:
+        self.memo.trim()
+        return b"".join(map(self.memo.__getitem__, (text or b"").lower().split()))
+
+
+def _tokenise(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    encode = WordEncoder(vocabulary)
     end = np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         rows, ids, starts, pieces = [], [], [], []
         for row, text in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-            tokens = b"".join(map(memo.__getitem__, (text or b"").split())) + end
+            tokens = encode(text) + end
             for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
                 rows.append(row)
                 pieces.append(piece)
                 starts.append(start // 4)
                 ids.append(tokens[start:start + 4 * capacity])
-            memo.trim()
         keys = [c.take(pa.array(rows, pa.int32())) for c in batch.columns[:-1]]
         lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
         yield pa.RecordBatch.from_arrays(
