@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.llm import decontaminate, digest_index, host_reputation, language_id, license_scan, packing, toxicity
+from clickframe.llm import (
+    decontaminate, digest_index, host_reputation, language_id, license_scan, near_copies, packing, toxicity,
+)
 from clickframe.sources.tables import read_table
 
 # Rules for whole hosts and their subdomains, by the start of the path; the longest that fits decides.
@@ -51,6 +53,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document, with its number of partners."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items."""
     found = decontaminate.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
