@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.llm import (
-    decontaminate, digest_index, host_reputation, language_id, license_scan, near_copies, packing, toxicity,
+    decontaminate, digest_index, host_reputation, katz, language_id, license_scan, near_copies, packing, toxicity,
 )
 from clickframe.sources.tables import read_table
 
@@ -46,6 +46,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of word pairs learned from six sevenths of the ids."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(7, 2))
+    return katz.score(docs, katz.KatzModel(docs.filter(~F.col("held_out"))), ("doc_id", "held_out"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4096 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
