@@ -62,15 +62,19 @@ def committed_attempts(spark: SparkSession, out: str) -> dict[int, str]:
 
 
 def read_batches(spark: SparkSession, out: str, schema: str, before: int | None = None,
-                 inclusive: bool = False) -> DataFrame:
+                 inclusive: bool = False, latest: bool = False) -> DataFrame:
     """Rows of the chosen attempt of every batch (or of batches before ``before``) under ``out``.
 
+    With ``latest``, only the last of these batches is read.
+
     ``schema`` (a DDL string) names the columns to return; with no batch written yet the
     result is empty in that schema.
     """
     chosen = committed_attempts(spark, out)
     if before is not None:
         chosen = {b: a for b, a in chosen.items() if b < before or (inclusive and b == before)}
+    if latest and chosen:
+        chosen = {max(chosen): chosen[max(chosen)]}
     if not chosen:
         return spark.createDataFrame([], schema)
     paths = [f"{out.rstrip('/')}/{BATCH_COLUMN}={b}/{ATTEMPT_COLUMN}={a}" for b, a in sorted(chosen.items())]

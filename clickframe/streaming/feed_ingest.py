@@ -42,11 +42,9 @@ def start_feed_ingest(spark: SparkSession, feed_path: str, out: str, checkpoint:
         try:
             write_batch(header_verdicts(batch), headers_path, batch_id)
             known = read_batches(session, headers_path, "file_name string, header_ok boolean", batch_id, True)
-            # A line parked by an earlier batch was checked by the batch its header arrived in;
-            # those whose header arrived in no earlier batch are still waiting.
-            earlier_headers = read_batches(session, headers_path, "file_name string", batch_id)
-            waiting = (read_batches(session, pending_path, "file_name string, line_no bigint, line string", batch_id)
-                       .join(earlier_headers, "file_name", "left_anti"))
+            # Every batch parks all lines that still wait, so the latest one before this has them all, once.
+            waiting = read_batches(session, pending_path, "file_name string, line_no bigint, line string", batch_id,
+                                   latest=True)
             candidates = data_lines(batch).unionByName(waiting)
             ready = candidates.join(known.select("file_name"), "file_name", "left_semi")
             write_batch(checked_lines(ready, known), table, batch_id, ["status"])
