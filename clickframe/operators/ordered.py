@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickframe.session import run_dir
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -42,16 +44,16 @@ def running_totals(
     ``prev_of`` (a single ascending order column), ``prev_<prev_of>`` holds the value of
     that column on the previous row of the group, or null for the first row.
 
-    The per-partition sums and the partition totals both read one range exchange, which
-    Spark computes once and reuses; exchange reuse (on by default) is therefore required.
+    The ranged rows are written below the shared folder first: the per-partition sums and the
+    partition totals must see the same ranges, and a second range exchange would sample others.
     """
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Both branches must read one range exchange; two would sample different bounds.
-        raise ValueError("running_totals needs spark.sql.exchange.reuse enabled")
     n = _num_partitions(df, num_partitions)
     sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     inputs = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v) for name, v in values.items()}
     ranged = df.withColumns(inputs).repartitionByRange(n, *sort_exprs).withColumn("_part", F.spark_partition_id())
+    path = f"{run_dir(df.sparkSession, 'ranges')}/rows"
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
