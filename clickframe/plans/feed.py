@@ -20,9 +20,10 @@ def load_feed(spark: SparkSession, data_dir: str, kind: str, target: str | None
     parsed = parse_feed(tables.impression_feed(spark, data_dir), kind)
     status = F.when(F.col("reason").isNull(), "good").otherwise("rejected")
     path = target or f"{run_dir(spark, f'load_{kind}_feed')}/checked"
-    parsed.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+    checked = parsed.withColumn("status", status)
+    checked.write.mode("errorifexists").partitionBy("status").parquet(path)
     columns = LABELED_COLUMNS if kind == "labeled" else IMPRESSION_COLUMNS
-    return spark.read.parquet(path).where(F.col("status") == "good").select("file_name", "line_no", *columns)
+    return spark.read.schema(checked.schema).parquet(path).where(F.col("status") == "good").select("file_name", "line_no", *columns)
 
 
 def load_labeled_feed(spark: SparkSession, data_dir: str) -> DataFrame:

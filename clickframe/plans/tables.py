@@ -73,8 +73,9 @@ def dedupe_impressions(spark: SparkSession, data_dir: str, target: str | None =
     """
     s = stacked(spark, data_dir)
     path = target or f"{run_dir(spark, 'dedupe_impressions')}/checked"
-    dedupe_checked(s).write.mode("errorifexists").partitionBy("status").parquet(path)
-    return spark.read.parquet(path).where(F.col("status") == "kept").select(*s.columns)
+    checked = dedupe_checked(s)
+    checked.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where(F.col("status") == "kept").select(*s.columns)
 
 
 DEDUPE_IMPRESSIONS_SQL = "WITH" + STACKED_CTE + """,

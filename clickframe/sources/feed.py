@@ -26,8 +26,8 @@ PREFIXES = {"labeled": LABELED_PREFIX, "unlabeled": UNLABELED_PREFIX}
 # Reasons a data line is rejected, in the order they are checked.
 REASONS = ["header", "field_count", "missing_id", "bad_timestamp", "bad_number", "bad_label"]
 
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_COLUMNS = ["siteid", "offerid", "category", "merchant"]
 BOM = "﻿"
 

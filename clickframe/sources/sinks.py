@@ -29,6 +29,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def write_csv(df: DataFrame, path: str, *, header: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV part files; by default without a header, failing if ``path`` exists."""
     (df.write.mode(mode).option("header", header).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").csv(path))
 
 
