@@ -62,16 +62,13 @@ def stacker() -> LogisticRegression:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give iterative fits at least one partition per core.
+    """Deal the rows of an iterative fit over the session's shuffle partitions, in a fixed order.
 
-    Small inputs arrive as one or two file splits; model fits pass over their rows many
-    times, so they are spread round-robin first.  Inputs already split finer than the
-    cluster's parallelism are left as they are (no extra shuffle at scale).
+    Forests draw their samples by partition and row, so the place of a row must follow from its
+    values alone: the same input then gives the same model on any number of cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *df.columns).sortWithinPartitions(*df.columns)
 
 
 @contextmanager

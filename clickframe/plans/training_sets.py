@@ -53,10 +53,12 @@ FROM labeled_impressions
 def downsample_negatives(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
     """Keep every click and each non-click with probability ``rate``, weighted 1/rate.
 
-    Sampling is a per-row seeded draw inside each task; no shuffle.  The same seed and
-    input files give the same rows.
+    The draw is a hash of the seed and the row's place in its file, so the same seed and
+    input files give the same rows however the files are split; no shuffle.
     """
     rows = tables.labeled(spark, data_dir)
-    keep = (F.col("click") == 1) | (F.rand(seed) < rate)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.shiftrightunsigned(place, 11) / float(1 << 53)
+    keep = (F.col("click") == 1) | (draw < rate)
     weight = F.when(F.col("click") == 1, F.lit(1.0)).otherwise(F.lit(1.0 / rate))
     return rows.where(keep).select("id", "click", weight.alias("weight"))

@@ -29,6 +29,13 @@ def test_microseconds_survive(spark):
     assert back[0].datetime.microsecond == 123456
 
 
+def test_outer_spaces_survive(spark):
+    df = spark.sql("SELECT ' Edge ' AS id, 1 AS n")
+    path = tempfile.mkdtemp(prefix="csv-") + "/t"
+    write_csv(df, path)
+    assert read_csv(spark, path, df.schema).collect() == df.collect()
+
+
 def test_writing_twice_fails(spark):
     df = spark.sql("SELECT 'a' AS id, CAST(0.5 AS FLOAT) AS click")
     path = tempfile.mkdtemp(prefix="csv-") + "/scores"

@@ -126,3 +126,14 @@ def test_feed_lines_wait_for_a_header_that_lands_later(spark, small):
         .withColumn("click", F.lit(None).cast("int"))
     want = labeled.unionByName(unlabeled).select(*feed_ingest.INGESTED_COLUMNS)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_lines_whose_header_lands_two_batches_late_come_once(spark):
+    root = tempfile.mkdtemp(prefix="ingest-later-")
+    # Feed lines made up for the test.
+    one, other = "landing/unlabeled/one.csv", "landing/unlabeled/other.csv"
+    header = "ID,datetime,siteid,offerid,category,merchant,countrycode,browserid,devid"
+    for i, row in enumerate([(one, 2, "a,,1,1,1,1,a,IE,Mobile"), (other, 2, "b,,1,1,1,1,a,IE,Mobile"), (one, 1, header)]):
+        spark.createDataFrame([row], "file_name string, line_no bigint, line string").write.parquet(f"{root}/landing/{i}")
+        run_until_caught_up(feed_ingest.start_feed_ingest(spark, f"{root}/landing/*/*.parquet", f"{root}/out", f"{root}/cp"))
+    assert [r.id for r in feed_ingest.ingested(spark, f"{root}/out").collect()] == ["a"]
