@@ -63,7 +63,9 @@ class WordEncoder:
 
     def __call__(self, text: bytes | None) -> bytes:
         self.memo.trim()
-        return b"".join(map(self.memo.__getitem__, (text or b"").lower().split()))
+        text = text or b""
+        # Special tokens count in lower case only, so texts that may hold one keep their case until they are cut.
+        return b"".join(map(self.memo.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int) -> Iterator[pa.RecordBatch]:
