@@ -53,8 +53,9 @@ class SentenceModel:
         return sum(self.weights.get(f, 0.0) for f in features(word))
 
 
-def fit(texts: list[bytes | None], labels: list[int], steps: int = STEPS) -> SentenceModel:
-    """Fit by gradient steps on the log-likelihood of the document labels."""
+def fit(texts: list[bytes | None], labels: list[int], weights: list[float] | None = None,
+        steps: int = STEPS) -> SentenceModel:
+    """Fit by gradient steps on the log-likelihood of the document labels, each document counted ``weights`` times."""
     memo = Memo(features)
     rows, found, owner = [], [], []
     for doc, text in enumerate(texts):
@@ -70,7 +71,7 @@ def fit(texts: list[bytes | None], labels: list[int], steps: int = STEPS) -> Sen
     names, column, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     row, common = np.concatenate(rows), seen[column] >= LEAST_SENTENCES
     row, column, owner = row[common], column[common].astype(np.int32), np.array(owner)
-    label = np.array(labels, float)[owner]
+    label, times = np.array(labels, float)[owner], np.ones(len(owner)) if weights is None else np.array(weights)[owner]
 
     weight, bias = np.zeros(len(names)), -4.0
     scale, bias_scale = np.full(len(names), 1e-8), 1e-8
@@ -78,7 +79,7 @@ def fit(texts: list[bytes | None], labels: list[int], steps: int = STEPS) -> Sen
         z = bias + np.bincount(row, weight[column], len(owner))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(np.bincount(owner, np.log1p(-p + 1e-12), len(texts)))[owner]
-        slope = np.where(label > 0, -p * clean / (1 - clean + 1e-12), p)
+        slope = times * np.where(label > 0, -p * clean / (1 - clean + 1e-12), p)
         step = np.bincount(column, slope[row], len(names))
         scale += step ** 2
         bias_scale += slope.sum() ** 2
@@ -90,17 +91,23 @@ def fit(texts: list[bytes | None], labels: list[int], steps: int = STEPS) -> Sen
     return SentenceModel(dict(zip(names[keep].tolist(), weight[keep].tolist())), float(bias))
 
 
-def training_documents(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> tuple[list, list]:
-    """At most ``limit`` texts of each label (``doc_id, toxic``), chosen by a hash of the id."""
+def training_documents(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> tuple[list, list, list]:
+    """Texts, labels and weights of at most ``limit`` documents of each label (``doc_id, toxic``), by a hash of the id.
+
+    The weights give both labels the shares that they have among all labelled documents; the least is 1.
+    """
     order = F.xxhash64("doc_id")
     known = docs.select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [r for toxic in (0, 1) for r in known.filter(F.col("toxic") == toxic).orderBy(order, "doc_id")
               .limit(limit).collect()]
     if not chosen:
-        return [], []
+        return [], [], []
     picked = docs.sparkSession.createDataFrame(chosen, known.schema)
     rows = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(picked), "doc_id").collect()
-    return [r["text"] for r in rows], [r["toxic"] for r in rows]
+    times = {toxic: sizes[toxic] / min(sizes[toxic], limit) for toxic in {r["toxic"] for r in chosen}}
+    least = min(times.values())
+    return [r["text"] for r in rows], [r["toxic"] for r in rows], [times[r["toxic"]] / least for r in rows]
 
 
 def _score(text: bytes | None, model: SentenceModel, memo: Memo) -> tuple[float, list[dict]]:
