@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from clickframe.functions.recode import map_parts
 from clickframe.schema import CODE_COLUMNS, MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES
 
 
@@ -26,8 +27,12 @@ def recode_stage(maps: Mapping[str, Mapping[str, int]], columns: Mapping[str, st
     for raw, out in columns.items():
         mapping = maps.get(raw, {})
         if mapping:
-            pairs = ", ".join(f"{_sql_text(k)}, {int(v)}" for k, v in sorted(mapping.items()))
-            exprs.append(f"CAST(try_element_at(map({pairs}), {raw}) AS INT) AS {out}")
+            parts = [", ".join(f"{_sql_text(k)}, {v}" for k, v in part.items()) for part in map_parts(mapping)]
+            lookup = f"map({parts[0]})"
+            if len(parts) > 1:
+                maps_sql = ", ".join(f"map({p})" if p else "CAST(map() AS MAP<STRING, INT>)" for p in parts)
+                lookup = f"element_at(array({maps_sql}), CAST(crc32(CAST({raw} AS BINARY)) % {len(parts)} AS INT) + 1)"
+            exprs.append(f"CAST(try_element_at({lookup}, {raw}) AS INT) AS {out}")
         else:
             exprs.append(f"CAST(NULL AS INT) AS {out}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")

@@ -2,9 +2,8 @@
 
 A vocabulary numbers the distinct non-null values (as text) of a column from 0, the
 commonest first, ties broken by the text in binary order -- the order a frequency
-``StringIndexer`` uses.  Vocabularies are small (one row per level), so they are
-collected and size-checked; rows are then indexed by a hash join against the
-broadcast vocabulary, whose size is that proven bound.
+``StringIndexer`` uses.  A vocabulary stays a table, whatever its size: rows are indexed
+by a join with it, and only the number of levels per column comes to the driver.
 """
 
 from __future__ import annotations
@@ -15,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickframe.operators.profile import frequencies
-
-# Largest total number of levels inlined into a plan.
-MAX_LEVELS = 100_000
+from clickframe.session import run_dir
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,84 +34,65 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rank_levels(level_counts(df, columns)).select("column_name", "level", "level_index", "rows")
 
 
-def collect_vocabulary(vocab: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Levels of each column in index order, refusing vocabularies larger than ``max_levels``."""
-    rows = vocab.select("column_name", "level", "level_index").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary exceeds {max_levels} levels; index the column with a join instead")
-    out: dict[str, list[str]] = {}
-    for name, level, index in sorted(rows, key=lambda r: (r[0], r[2])):
-        out.setdefault(name, []).append(level)
-    return out
-
+def stored_vocabulary(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """The vocabulary, stored below the shared folder so that it is counted once, and its levels per column."""
+    spark = df.sparkSession
+    vocab, path = vocabulary(df, columns), run_dir(df.sparkSession, "vocabulary")
+    vocab.write.mode("errorifexists").parquet(f"{path}/levels")
+    vocab = spark.read.schema(vocab.schema).parquet(f"{path}/levels")
+    found = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    return vocab, {c: found.get(c, 0) for c in columns}
 
-def index_column(col: Column | str, levels: Sequence[str]) -> Column:
-    """Index of a value's text in ``levels`` as one expression; null or unseen values take ``len(levels)``.
-
-    A map lookup scans its keys, so this suits short level lists; long vocabularies are
-    applied with :func:`index_rows`, a broadcast hash join.
-    """
-    if isinstance(col, str):
-        col = F.col(col)
-    if not levels:
-        return F.lit(0)
-    lookup = F.create_map(*[x for i, level in enumerate(levels) for x in (F.lit(level), F.lit(i))])
-    return F.coalesce(F.try_element_at(lookup, col.cast("string")), F.lit(len(levels))).cast("int")
 
+def by_column(values: Mapping[str, int]) -> Column:
+    """The value that belongs to a row's ``column_name``."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("column_name"))
 
-def vocabulary_table(spark, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(column_name, level, level_index)`` from collected levels, for a broadcast join."""
-    rows = [(name, level, i) for name, lv in levels.items() for i, level in enumerate(lv)]
-    return spark.createDataFrame(rows, "column_name string, level string, level_index int")
 
+def index_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str], vocab: DataFrame,
+               sizes: Mapping[str, int]) -> DataFrame:
+    """``(*keys, column_name, level, level_index)`` per row and column; null or unseen levels take the column's size.
 
-def index_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-               levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(*keys, column_name, level, level_index)`` per row and column; null or unseen levels take k.
-
-    Rows go to long format and meet the broadcast vocabulary in a hash join, one lookup
-    per value whatever the vocabulary size (bounded by :data:`MAX_LEVELS`).
+    Rows go to long format and are joined with the vocabulary, which Spark broadcasts only if it is small.
     """
     long = df.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns])))
-    vocab = F.broadcast(vocabulary_table(df.sparkSession, {c: levels.get(c, []) for c in columns})
-                        .withColumnRenamed("level", "_level").withColumnRenamed("column_name", "_column"))
-    joined = long.join(vocab, (F.col("column_name") == F.col("_column")) & (F.col("level") == F.col("_level")), "left")
-    sizes = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(len(levels.get(c, []))))])
-    index = F.coalesce(F.col("level_index"), F.try_element_at(sizes, F.col("column_name"))).cast("int")
+    known = vocab.select(F.col("column_name").alias("_column"), F.col("level").alias("_level"), "level_index")
+    joined = long.join(known, (F.col("column_name") == F.col("_column")) & (F.col("level") == F.col("_level")), "left")
+    index = F.coalesce("level_index", by_column(sizes)).cast("int")
     return joined.select(*keys, "column_name", "level", index.alias("level_index"))
 
 
-def one_hot_offsets(order: Sequence[str], blocks: Mapping[str, Sequence[str]]) -> dict[str, int]:
-    """First slot of each column: numeric columns take one slot, a block of k levels k-1."""
+def one_hot_offsets(order: Sequence[str], sizes: Mapping[str, int]) -> dict[str, int]:
+    """First slot of each column: numeric columns take one slot, a column of k levels k-1."""
     offsets, slot = {}, 0
     for name in order:
         offsets[name] = slot
-        slot += max(len(blocks[name]) - 1, 0) if name in blocks else 1
-    offsets["__width__"] = slot
+        slot += max(sizes[name] - 1, 0) if name in sizes else 1
     return offsets
 
 
-def one_hot_entries(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    blocks: Mapping[str, Sequence[str]]) -> DataFrame:
+def one_hot_slots(levels: DataFrame, offsets: Mapping[str, int], sizes: Mapping[str, int]) -> DataFrame:
+    """Rows of ``levels`` (``column_name, level_index``) that have a slot, with that ``slot``; the last level has none."""
+    last = by_column({c: k - 1 for c, k in sizes.items()})
+    slot = by_column({c: offsets[c] for c in sizes}) + F.col("level_index")
+    return levels.where(F.col("level_index") < last).withColumn("slot", slot.cast("int"))
+
+
+def one_hot_entries(df: DataFrame, keys: Sequence[str], order: Sequence[str], vocab: DataFrame,
+                    sizes: Mapping[str, int]) -> DataFrame:
     """Non-zero ``(*keys, slot, value)`` entries of the one-hot vector of each row.
 
-    Numeric columns carry their value; a block sets 1.0 at its level's slot and nothing
-    for its last level, a null or an unseen value.
+    Numeric columns carry their value; a column with levels sets 1.0 at its level's slot and
+    nothing for its last level, a null or an unseen value.
     """
-    offsets = one_hot_offsets(order, blocks)
-    numeric = [c for c in order if c not in blocks]
+    offsets = one_hot_offsets(order, sizes)
     values = df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(offsets[c]).alias("slot"), F.col(c).cast("double").alias("value")) for c in numeric])))
+        F.struct(F.lit(offsets[c]).alias("slot"), F.col(c).cast("double").alias("value")) for c in order if c not in sizes])))
     values = values.where(F.col("value").isNotNull() & (F.col("value") != 0))
-    block_names = [c for c in order if c in blocks]
-    indexed = index_rows(df, keys, block_names, blocks)
-    last = F.create_map(*[x for c in block_names for x in (F.lit(c), F.lit(len(blocks[c]) - 1))])
-    start = F.create_map(*[x for c in block_names for x in (F.lit(c), F.lit(offsets[c]))])
-    hot = (indexed.where(F.col("level_index") < F.try_element_at(last, F.col("column_name")))
-           .select(*keys, (F.try_element_at(start, F.col("column_name")) + F.col("level_index")).alias("slot"),
-                   F.lit(1.0).alias("value")))
-    return values.unionByName(hot).withColumn("slot", F.col("slot").cast("int"))
+    indexed = index_rows(df, keys, list(sizes), vocab, sizes)
+    hot = one_hot_slots(indexed, offsets, sizes).select(*keys, "slot", F.lit(1.0).alias("value"))
+    return values.unionByName(hot)
 
 
 def ordinal_entries(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

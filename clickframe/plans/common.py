@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickframe.functions import add_codes, add_time_parts, code_maps
+from clickframe.functions import add_time_parts, code_maps, with_codes
 from clickframe.operators.stacking import stack_sides
 from clickframe.sources import tables
 
@@ -20,7 +20,7 @@ def maps(spark: SparkSession, data_dir: str) -> dict[str, dict[str, int]]:
 def coded(spark: SparkSession, data_dir: str, df: DataFrame | None = None) -> DataFrame:
     """Stacked rows (or ``df``) with browser/country/device codes and time parts added."""
     base = stacked(spark, data_dir) if df is None else df
-    return add_time_parts(add_codes(base, maps(spark, data_dir)))
+    return add_time_parts(with_codes(base, tables.recode_rules(spark, data_dir)))
 
 
 # The stacked table as SQL: both sides with a side tag, the test side with a null click.

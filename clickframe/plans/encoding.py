@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickframe.operators.profile import fill_values, learn_modes
+from clickframe.operators.profile import fill_values, learn_modes, melt
 from clickframe.operators.vocab import (
-    collect_vocabulary, index_rows, level_counts, one_hot_entries, one_hot_offsets, ordinal_entries, rank_levels,
-    vocabulary)
+    index_rows, level_counts, one_hot_entries, one_hot_offsets, one_hot_slots, ordinal_entries, rank_levels,
+    stored_vocabulary)
 from clickframe.plans.common import CODED_CTE, coded
 from clickframe.schema import MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES, TRAIN
 
@@ -24,8 +24,10 @@ def filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of each indexed column over both sides, plus the extra index null takes."""
-    vocab = vocabulary(coded(spark, data_dir), INDEXED_COLUMNS)
-    extra = vocab.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("level_index")).select(
+    counts = level_counts(coded(spark, data_dir), INDEXED_COLUMNS)
+    vocab = rank_levels(counts).select("column_name", "level", "level_index", "rows")
+    # Nulls aren't counted as levels, so a column without values gets its extra index too.
+    extra = counts.groupBy("column_name").agg(F.count("level").cast("int").alias("level_index")).select(
         "column_name", F.lit(None).cast("string").alias("level"), "level_index", F.lit(0).cast("bigint").alias("rows"))
     return vocab.unionByName(extra)
 
@@ -44,7 +46,7 @@ vocab AS (
          CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, level ASC) - 1 AS INTEGER) AS level_index, rows
   FROM counts WHERE level IS NOT NULL
 ),
-sizes AS (SELECT column_name, CAST(count(*) AS INTEGER) AS k FROM vocab GROUP BY column_name)"""
+sizes AS (SELECT column_name, CAST(count(level) AS INTEGER) AS k FROM counts GROUP BY column_name)"""
 
 
 INDEX_CATEGORIES_SQL = "WITH" + CODED_CTE + "," + _sql_vocab("coded", INDEXED_COLUMNS) + """
@@ -58,7 +60,7 @@ def reindex_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the first indices again by the same rule, exposing how tied levels get reordered."""
     counts = level_counts(coded(spark, data_dir), INDEXED_COLUMNS)
     first = rank_levels(counts)
-    sizes = first.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    sizes = counts.groupBy("column_name").agg(F.count("level").cast("int").alias("k"))
     nulls = counts.where(F.col("level").isNull()).join(sizes, "column_name").select(
         "column_name", F.col("k").alias("first_index"), "rows")
     firsts = first.select("column_name", F.col("level_index").alias("first_index"), "rows").unionByName(nulls)
@@ -83,12 +85,9 @@ FROM firsts
 def index_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's index of each indexed column, and the level that index maps back to."""
     c = coded(spark, data_dir)
-    levels = collect_vocabulary(vocabulary(c, INDEXED_COLUMNS))
-    indexed = index_rows(c, ["split", "id"], INDEXED_COLUMNS, levels)
-    # A known level maps back to itself; the extra index (null or unseen) to null.
-    sizes = F.create_map(*[x for name in INDEXED_COLUMNS for x in (F.lit(name), F.lit(len(levels.get(name, []))))])
-    text = F.when(F.col("level_index") < F.try_element_at(sizes, F.col("column_name")), F.col("level"))
-    return indexed.select("split", "id", "column_name", "level_index", text.alias("level_text"))
+    # Every level is in the vocabulary, so an index maps back to the row's own level, and the extra index to null.
+    return index_rows(c, ["split", "id"], INDEXED_COLUMNS, *stored_vocabulary(c, INDEXED_COLUMNS)).withColumnRenamed(
+        "level", "level_text").select("split", "id", "column_name", "level_index", "level_text")
 
 
 INDEX_TO_STRING_SQL = "WITH" + CODED_CTE + "," + _sql_vocab("coded", INDEXED_COLUMNS) + ",\nrows_long AS (\n" + \
@@ -102,22 +101,13 @@ LEFT JOIN vocab v ON v.column_name = r.column_name AND v.level = r.level
 """
 
 
-def _blocks(df: DataFrame) -> dict[str, list[str]]:
-    levels = collect_vocabulary(vocabulary(df, ONE_HOT_BLOCKS))
-    return {b: levels.get(b, []) for b in ONE_HOT_BLOCKS}
-
-
 def one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which source column and level each one-hot slot stands for, in slot order."""
-    blocks = _blocks(filled(spark, data_dir))
-    offsets = one_hot_offsets(ONE_HOT_ORDER, blocks)
-    rows = []
-    for name in ONE_HOT_ORDER:
-        if name in blocks:
-            rows += [(offsets[name] + i, name, level) for i, level in enumerate(blocks[name][:-1])]
-        else:
-            rows.append((offsets[name], name, None))
-    return spark.createDataFrame(rows, "slot int, source string, level string")
+    """Which source column and level each one-hot slot stands for."""
+    vocab, sizes = stored_vocabulary(filled(spark, data_dir), ONE_HOT_BLOCKS)
+    offsets = one_hot_offsets(ONE_HOT_ORDER, sizes)
+    numeric = spark.createDataFrame([(offsets[c], c, None) for c in ONE_HOT_ORDER if c not in sizes],
+                                    "slot int, source string, level string")
+    return numeric.unionByName(one_hot_slots(vocab, offsets, sizes).select("slot", F.col("column_name").alias("source"), "level"))
 
 
 def _sql_filled_cte() -> str:
@@ -174,7 +164,7 @@ ASSEMBLE_ORDINAL_SQL = "WITH" + _sql_filled_cte() + "\n" + "UNION ALL\n".join(
 def assemble_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero one-hot feature entries of every row after the mode fill."""
     f = filled(spark, data_dir)
-    return one_hot_entries(f, ["split", "id"], ONE_HOT_ORDER, _blocks(f))
+    return one_hot_entries(f, ["split", "id"], ONE_HOT_ORDER, *stored_vocabulary(f, ONE_HOT_BLOCKS))
 
 
 ASSEMBLE_ONE_HOT_SQL = "WITH" + _sql_filled_cte() + "," + _sql_vocab("filled", ONE_HOT_BLOCKS) + "," + _sql_layout() + \
@@ -195,9 +185,10 @@ MAX_CATEGORIES = 10
 
 def detect_categorical_slots(spark: SparkSession, data_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Distinct non-null values of each ordinal slot over labelled rows, and whether it is categorical."""
-    entries = ordinal_entries(filled(spark, data_dir).where(F.col("split") == TRAIN), [], ORDINAL_FEATURES)
-    per_slot = entries.groupBy("slot").agg(F.count_distinct("value").alias("distinct_values"))
-    return per_slot.select(F.col("slot").cast("int"), "distinct_values",
+    values = melt(filled(spark, data_dir).where(F.col("split") == TRAIN), [], ORDINAL_FEATURES, value_type="double")
+    slot = F.array_position(F.array(*map(F.lit, ORDINAL_FEATURES)), F.col("column_name")) - 1
+    per_slot = values.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
+    return per_slot.select(slot.cast("int").alias("slot"), "distinct_values",
                            (F.col("distinct_values") <= max_categories).alias("categorical"))
 
 

@@ -241,12 +241,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, features, width, fitted = fit_one_hot_models(spark, data_dir, ["forest_classifier"])
     forest = fitted["forest_classifier"].stages[-1]
     indexer = next(s for s in features.stages if hasattr(s, "labelsArray"))
-    blocks = {b: list(labels) for b, labels in zip(ONE_HOT_BLOCKS, indexer.labelsArray)}
-    offsets = one_hot_offsets(ONE_HOT_ORDER, blocks)
+    sizes = {b: len(labels) for b, labels in zip(ONE_HOT_BLOCKS, indexer.labelsArray)}
+    offsets = one_hot_offsets(ONE_HOT_ORDER, sizes)
     importances = forest.featureImportances.toArray()
     out = []
     for name in ONE_HOT_ORDER:
-        n = max(len(blocks[name]) - 1, 0) if name in blocks else 1
+        n = max(sizes[name] - 1, 0) if name in sizes else 1
         start = offsets[name]
         out.append((name, n, float(sum(importances[start:start + n]))))
     return spark.createDataFrame(out, "source string, slots int, importance double")

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.functions import add_codes, add_time_parts
 from clickframe.operators.profile import fill_values, learn_modes
 from clickframe.operators.sampling import smote
-from clickframe.plans.common import maps
+from clickframe.plans.common import coded
 from clickframe.schema import MODE_FILL_COLUMNS, ORDINAL_FEATURES
 from clickframe.sources import tables
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with the ten ordinal features, filled with modes learned on labelled rows only."""
-    rows = add_time_parts(add_codes(tables.labeled(spark, data_dir), maps(spark, data_dir)))
+    rows = coded(spark, data_dir, tables.labeled(spark, data_dir))
     filled = fill_values(rows, learn_modes(rows, MODE_FILL_COLUMNS))
     complete = F.lit(True)
     for c in ORDINAL_FEATURES:

@@ -94,15 +94,16 @@ def test_stacked_ensemble_scores_every_id(spark, small):
 def test_native_vocabulary_matches_string_indexer_and_inverts(spark, small):
     from pyspark.ml.feature import IndexToString, StringIndexer
 
-    from clickframe.operators.vocab import collect_vocabulary, vocabulary
+    from clickframe.operators.vocab import vocabulary
     from clickframe.plans.common import coded
 
     rows = coded(spark, small)
     columns = ["category", "merchant", "countrycode", "devid", "browser_code"]
     indexer = StringIndexer(inputCols=columns, outputCols=[f"{c}_i" for c in columns], handleInvalid="keep",
                             stringOrderType="frequencyDesc").fit(rows)
-    native = collect_vocabulary(vocabulary(rows, columns))
-    assert [list(labels) for labels in indexer.labelsArray] == [native[c] for c in columns]
+    native = vocabulary(rows, columns).orderBy("level_index").collect()
+    assert [list(labels) for labels in indexer.labelsArray] == [
+        [r.level for r in native if r.column_name == c] for c in columns]
     indexed = indexer.transform(rows)
     for c, labels in zip(columns, indexer.labelsArray):
         present = indexed.where(F.col(c).isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickframe.operators.profile import column_modes, fill_values
 from clickframe.operators.stacking import dedupe_sides, stack_sides
-from clickframe.operators.vocab import collect_vocabulary, index_column, vocabulary
+from clickframe.operators.vocab import index_rows, stored_vocabulary
 from clickframe.schema import LABELED_SCHEMA, UNLABELED_SCHEMA
 
 # Generated impressions; the text values include made-up odd spellings.
@@ -46,14 +46,14 @@ def test_mode_fill_is_idempotent_and_dedupe_is_stable(spark, train):
 @given(labelled)
 def test_index_then_invert_gives_the_value_back(spark, train):
     a = spark.createDataFrame(train, LABELED_SCHEMA)
-    levels = collect_vocabulary(vocabulary(a, ["countrycode", "category"]))
-    for column in ("countrycode", "category"):
-        lv = levels.get(column, [])
-        idx = index_column(column, lv)
-        text_back = F.try_element_at(F.array(*[F.lit(x) for x in lv]), idx + 1) if lv else F.lit(None)
-        rows = a.select(F.col(column).cast("string").alias("v"), idx.alias("i"), text_back.alias("t")).collect()
-        for r in rows:
-            if r.v is None:
-                assert r.i == len(lv) and r.t is None
-            else:
-                assert r.t == r.v
+    columns = ["countrycode", "category"]
+    vocab, sizes = stored_vocabulary(a, columns)
+    levels = {(r.column_name, r.level_index): r.level for r in vocab.collect()}
+    assert len(levels) == sum(sizes.values())
+    indexed = index_rows(a, [], columns, vocab, sizes).collect()
+    assert len(indexed) == 2 * len(train)
+    for r in indexed:
+        if r.level is None:
+            assert r.level_index == sizes[r.column_name]
+        else:
+            assert levels[r.column_name, r.level_index] == r.level
