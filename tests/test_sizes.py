@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from clickframe.functions import code_maps, with_codes
 from clickframe.operators.features import recode_stage
 from clickframe.operators.vocab import index_rows, stored_vocabulary
-from clickframe.plans import encoding, runs
+from clickframe.plans import encoding, runs, tables
+from clickframe.plans.common import stacked
 from clickframe.schema import LABELED_SCHEMA, MODEL_SCORES_SCHEMA, RECODE_RULES_SCHEMA, UNLABELED_SCHEMA
 
 
@@ -59,3 +60,12 @@ def test_column_without_values_keeps_its_rows(spark, tmp_path):
     assert again == [("devid", 0, 0, 5)]
     slots = {r.slot: r.distinct_values for r in encoding.detect_categorical_slots(spark, data).collect()}
     assert sorted(slots) == list(range(10)) and min(slots.values()) == 0
+
+
+def test_first_rows_are_the_earliest_of_each_side(spark, small):
+    found = tables.first_rows(spark, small)
+    for side in ("train", "test"):
+        rows = found.where(F.col("split") == side).orderBy("position").collect()
+        times = stacked(spark, small).where(F.col("split") == side).orderBy(F.col("datetime").asc_nulls_last()).limit(len(rows))
+        assert [r.position for r in rows] == list(range(rows[0].position, rows[0].position + len(rows)))
+        assert [r.datetime for r in rows] == [r.datetime for r in times.collect()]
