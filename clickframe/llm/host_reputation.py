@@ -3,7 +3,7 @@
 A host's share of bad pages is estimated by empirical Bayes: each level (all pages, suffix,
 registered domain, host) gives the next its beta prior, whose strength is fitted to how much the
 groups of that level differ.  Hosts with few known pages stay close to their domain; a host is
-blocked only if even a low bound of its posterior is too high.
+blocked only if even a low bound of its posterior is too high, in itself or next to all pages.
 """
 
 from __future__ import annotations
@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickframe.llm.text import stored
+
 # Blocked if the bad share exceeds this with about 95% probability.
 MOST_BAD = 0.2
+# Where bad pages are rare, a host is blocked if it has this many times the bad share of all pages, as surely.
+STANDS_OUT = 2.0
 BOUND_DEVIATIONS = 1.645
 # Limits of a prior's strength, in pages.
 LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0
@@ -63,6 +67,8 @@ def reputation(outcomes: DataFrame) -> tuple[dict[str, DataFrame], float]:
     """
     hosts = (with_levels(outcomes.filter("host IS NOT NULL AND bad IS NOT NULL"))
              .groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("bad").cast("int")).alias("bad")))
+    # Each level below reads the counts again, which would judge every page anew.
+    hosts = stored(hosts, "host_outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     overall = total["bad"] / total["n"] if total["n"] else 0.0
 
@@ -95,17 +101,19 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], most_bad
     """``page_id, host, path, rule, verdict, least_bad`` for every row of ``pages`` (``page_id, url``).
 
     A rule decides where one fits; otherwise a page is blocked if the low bound of its host's
-    bad share is over ``most_bad``.  A host without known pages is judged by its domain, then its
-    suffix, then allowed.  Null and malformed urls have an empty host and path.
+    bad share is over ``most_bad`` or over ``STANDS_OUT`` times the share of all pages.  A host
+    without known pages is judged by its domain, then its suffix, then allowed.  Null
+    and malformed urls have an empty host and path.
     """
     host, path = host_and_path(F.col("url"))
     judged = with_levels(pages.select("page_id", host.alias("host"), path.alias("path")))
-    tables, _ = reputation(outcomes)
+    tables, overall = reputation(outcomes)
+    bound = min(most_bad, STANDS_OUT * overall)
     for level, table in tables.items():
         judged = judged.join(table.select(level, F.col("least_bad").alias(f"{level}_bad")), level, "left")
     least_bad = F.coalesce("host_bad", "domain_bad", "suffix_bad")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     return (judged.select("page_id", "host", "path", rule.alias("rule"), least_bad.alias("least_bad"))
-            .withColumn("verdict", F.coalesce(by_rule, F.when(F.col("least_bad") > most_bad, "block").otherwise("allow")))
+            .withColumn("verdict", F.coalesce(by_rule, F.when(F.col("least_bad") > bound, "block").otherwise("allow")))
             .select("page_id", "host", "path", "rule", "verdict", "least_bad"))

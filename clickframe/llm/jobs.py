@@ -16,24 +16,34 @@ from clickframe.sources.tables import read_table
 
 # Rules for whole hosts and their subdomains, by the start of the path; the longest that fits decides.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Two equal symbols in a row in a page's title: titles of junk pages are strewn with them.
-JUNK_TITLE = r"(?is)<title>[^<]*([#$%&*])\1"
+# What a reader of a page doesn't see: scripts, styles, comments and tags.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+# Two or more equal symbols in a row: the text of junk pages is strewn with them.
+JUNK_RUN = r"#{2,}|\${2,}|%{2,}|\*{2,}|(?:&(?:amp;)?){2,}"
+# A page is bad if it has more junk runs than this for each of its words.
+MOST_JUNK = 0.05
 
 
 def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
+def junk_page(html: Column) -> Column:
+    """Whether the whole text of a page, title and body, is strewn with junk symbols; null without html."""
+    text = F.regexp_replace(html, MARKUP, " ")
+    return F.regexp_count(text, F.lit(JUNK_RUN)) > MOST_JUNK * F.regexp_count(text, F.lit(r"\S+"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how well it matches."""
     return license_scan.scan(read_table(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by rule or by its host's share of pages with junk titles."""
+    """Allow or block every page, by rule or by its host's share of junk pages."""
     pages = read_table(spark, data_dir, "pages")
     host, _ = host_reputation.host_and_path(F.col("url"))
-    outcomes = pages.select(host.alias("host"), F.col("html").rlike(JUNK_TITLE).alias("bad"))
+    outcomes = pages.select(host.alias("host"), junk_page(F.col("html")).alias("bad"))
     return host_reputation.judge(pages, outcomes, URL_RULES)
 
 

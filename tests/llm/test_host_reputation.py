@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickframe.llm import host_reputation
+from clickframe.llm import host_reputation, jobs
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -53,3 +53,23 @@ def test_shares_shrink_towards_the_domain(outcomes):
     assert 0 < overall < domain["bad.example"] < 0.81
     assert domain["good1.example"] < host["one.good1.example"].bad_share < 0.5
     assert all(r.least_bad < r.bad_share for r in host.values())
+
+
+def test_hosts_that_stand_out_among_few_bad_pages_are_blocked(spark):
+    # Pages made up for the test: 15% of one host's are bad, 1% of all others.
+    rows = [("junk.example", i % 20 < 3) for i in range(400)]
+    rows += [(f"h{h}.example", i % 100 == 0) for h in range(40) for i in range(400)]
+    pages = spark.createDataFrame([(0, "http://junk.example/"), (1, "http://h1.example/")], "page_id long, url string")
+    found = host_reputation.judge(pages, spark.createDataFrame(rows, "host string, bad boolean"), {}).collect()
+    assert {r.page_id: r.verdict for r in found} == {0: "block", 1: "allow"}
+
+
+def test_a_page_is_judged_by_its_whole_text(spark):
+    # Pages made up for the test.
+    junk = "win*** now&amp;&amp;&amp; big$$$ cash "
+    pages = {f"<title>A quiet day</title><article><p>{junk * 20}</p></article>": True,
+             f"<title>{junk}</title><p>{'The shop was open. ' * 50}</p>": False,
+             f"<title>Code</title><script>{'a && b; ' * 50}</script><!-- {'## ' * 50} --><p class='$$'>Some words</p>": False,
+             f"<p>Some words</p><script>{'a && b; ' * 50}": False, "": False, None: None}
+    rows = spark.createDataFrame([(p,) for p in pages], "html string").select("html", jobs.junk_page(F.col("html")).alias("bad"))
+    assert {r.html: r.bad for r in rows.collect()} == pages
