@@ -98,9 +98,16 @@ class Template:
             if low in tried:
                 continue
             tried.add(low)
-            pairs = align(self.words, text[low:start + size + slack])
-            if pairs and len(pairs) >= self.least * size - 1e-9:
-                yield len(pairs) / size, low + pairs[0][1], low + pairs[-1][1]
+            # The exact stretch first: a wider one may hold parts of equal neighbours, which hide the anchors.
+            best, first = [], 0
+            for begin, end in ((max(0, start), start + size), (max(0, start), start + size + slack), (low, start + size + slack)):
+                pairs = align(self.words, text[begin:max(0, end)])
+                if len(pairs) > len(best):
+                    best, first = pairs, begin
+                if len(best) == size:
+                    break
+            if best and len(best) >= self.least * size - 1e-9:
+                yield len(best) / size, first + best[0][1], first + best[-1][1]
 
 
 def scan_text(text: bytes | None, templates: list[Template]) -> list[tuple[str, float, int, int]]:

@@ -90,3 +90,16 @@ def test_notices_are_found_whole_and_edited(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [
         (1, "MIT-text"), (2, "MIT-text"), (6, "MIT"), (6, "MIT"), (7, "all-rights-reserved")]
     assert {r.coverage for r in found if r.doc_id == 1} == {1.0}
+
+
+def notices(text):
+    """Licences found in a text."""
+    templates = [license_scan.Template(name, t, license_scan.LEAST_COVERAGE) for name, t in license_scan.TEMPLATES.items()]
+    return [name for name, *_ in license_scan.scan_text(text.encode(), templates)]
+
+
+@pytest.mark.parametrize("times", [1, 2, 3, 4, 9])
+def test_each_of_equal_notices_in_a_row_is_found(times):
+    assert notices("Released under the MIT License. " * times) == ["MIT"] * times
+    assert notices("Released under the new MIT License. " * times) == ["MIT"] * times
+    assert notices("All rights reserved. " * times) == ["all-rights-reserved"] * times
