@@ -91,16 +91,13 @@ class Template:
 
     def find(self, text: list[bytes], places: dict[bytes, list[int]]) -> Iterator[tuple[float, int, int]]:
         """Coverage, first and last word of each stretch of ``text`` that covers the template."""
-        size, slack, tried = len(self.words), len(self.words) // 4 + 2, set()
+        size, slack = len(self.words), len(self.words) // 4 + 2
         for start in sorted({at - i for seed, shifts in self.seeds.items() for at in places.get(seed, ())
                              for i in shifts}):
-            low = max(0, start - slack)
-            if low in tried:
-                continue
-            tried.add(low)
             # The exact stretch first: a wider one may hold parts of equal neighbours, which hide the anchors.
             best, first = [], 0
-            for begin, end in ((max(0, start), start + size), (max(0, start), start + size + slack), (low, start + size + slack)):
+            for begin, end in ((start, start + size), (start, start + size + slack), (start - slack, start + size + slack)):
+                begin = max(0, begin)
                 pairs = align(self.words, text[begin:max(0, end)])
                 if len(pairs) > len(best):
                     best, first = pairs, begin

@@ -103,3 +103,8 @@ def test_each_of_equal_notices_in_a_row_is_found(times):
     assert notices("Released under the MIT License. " * times) == ["MIT"] * times
     assert notices("Released under the new MIT License. " * times) == ["MIT"] * times
     assert notices("All rights reserved. " * times) == ["all-rights-reserved"] * times
+
+
+def test_a_notice_near_the_start_of_a_text_is_found():
+    assert notices("License. Released under the MIT License.") == ["MIT"]
+    assert notices("License\n\nLicense: Released under the MIT License.") == ["MIT"]
