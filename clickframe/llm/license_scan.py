@@ -2,11 +2,13 @@
 
 A template is aligned with a stretch of text by anchoring on words that occur once in each, in
 the longest run that keeps their order, and aligning the gaps between anchors the same way.  A
-notice is found where the aligned words cover enough of the template.
+notice is found where the aligned words cover enough of the template, among them all that name
+the licence and its version.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -19,17 +21,21 @@ from clickframe.llm.text import words
 
 LEAST_COVERAGE = 0.8
 
+# Words that make another licence of a name when they stand inside it, as numbers do.
+NAMING = frozenset(b"affero apache bsd cc general gnu isc lesser library mit mozilla nc nd sa".split())
+
 # Short notices by which texts usually state their licence, and the permission text of two common licences.
+# Words in braces tell the licence from others.
 TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": "Licensed under the {Apache} License, Version {2}.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "CC-BY-4.0": "Licensed under {CC BY 4.0}.",
+    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
+    "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}.",
+    "GPL-3.0": "This work is licensed under the {GNU General Public} License, version {3}.",
+    "MIT": "Released under the {MIT} License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files, to deal in the Software without restriction",
 }
@@ -78,17 +84,34 @@ class Template:
     """A licence text with the words to look for first.
 
     A stretch that covers enough of the template lacks at most ``spare`` of its words, so it holds
-    one of any ``spare + 1`` of them; long words are taken, as they are rare.
+    one of any ``spare + 1`` of them; long words are taken, as they are rare.  Words in braces have
+    to be there, with no other licence's words or numbers next to them.
     """
 
     def __init__(self, name: str, text: str, least: float):
         self.name, self.words, self.least = name, words(text.encode()), least
+        self.naming, at = set(), 0
+        for i, part in enumerate(re.split("[{}]", text)):
+            size = len(words(part.encode()))
+            self.naming.update(range(at, at + size) if i % 2 else ())
+            at += size
         spare = int(len(self.words) * (1 - least) + 1e-9)
         chosen = sorted(range(len(self.words)), key=lambda i: (-len(self.words[i]), i))[:spare + 1]
         self.seeds = {}
         for i in chosen:
             self.seeds.setdefault(self.words[i], []).append(i)
 
+    def named(self, pairs: list[tuple[int, int]], text: list[bytes]) -> bool:
+        """Whether the matched words name this licence and no other; ``text`` goes on after the match."""
+        if not self.naming <= {i for i, _ in pairs}:
+            return False
+        # Where the template's end is missing, the next word of the text may belong to the name.
+        after = [(len(self.words), pairs[-1][1] + 2)] if pairs and pairs[-1][0] < len(self.words) - 1 else []
+        # Longer numbers are years.
+        return not any(word in NAMING or word.isdigit() and len(word) < 4
+                       for (i, at), (j, to) in zip(pairs, pairs[1:] + after)
+                       if i in self.naming or j in self.naming for word in text[at + 1:to])
+
     def find(self, text: list[bytes], places: dict[bytes, list[int]]) -> Iterator[tuple[float, int, int]]:
         """Coverage, first and last word of each stretch of ``text`` that covers the template."""
         size, slack = len(self.words), len(self.words) // 4 + 2
@@ -99,7 +122,7 @@ class Template:
             for begin, end in ((start, start + size), (start, start + size + slack), (start - slack, start + size + slack)):
                 begin = max(0, begin)
                 pairs = align(self.words, text[begin:max(0, end)])
-                if len(pairs) > len(best):
+                if len(pairs) > len(best) and self.named(pairs, text[begin:max(0, end) + 1]):
                     best, first = pairs, begin
                 if len(best) == size:
                     break

@@ -108,3 +108,13 @@ def test_each_of_equal_notices_in_a_row_is_found(times):
 def test_a_notice_near_the_start_of_a_text_is_found():
     assert notices("License. Released under the MIT License.") == ["MIT"]
     assert notices("License\n\nLicense: Released under the MIT License.") == ["MIT"]
+
+
+@pytest.mark.parametrize("text, other", [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "GPL-3.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-4.0"), ("Licensed under CC BY-ND 4.0.", "CC-BY-4.0"),
+    ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-4.0"), ("Licensed under the Apache License, Version 1.1.", "Apache-2.0"),
+    ("Released under the BSD License.", "MIT"), ("Released under the MIT-0 License.", "MIT")])
+def test_a_notice_of_another_licence_or_version_is_not_mistaken(text, other):
+    assert other not in notices(text)
