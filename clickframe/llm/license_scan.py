@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,24 +21,53 @@ from pyspark.sql import functions as F
 from clickframe.llm.text import words
 
 LEAST_COVERAGE = 0.8
+# Templates of more words than this are whole texts, whose words repeat.
+LONG = 100
 
 # Words that make another licence of a name when they stand inside it, as numbers do.
 NAMING = frozenset(b"affero apache bsd cc general gnu isc lesser library mit mozilla nc nd sa".split())
 
-# Short notices by which texts usually state their licence, and the permission text of two common licences.
-# Words in braces tell the licence from others.
+# Names by which short notices call a licence.  Words in braces tell it from others.
+NAMES = {
+    "AGPL-3.0": "the {GNU Affero General Public} License, version {3}",
+    "Apache-2.0": "the {Apache} License, Version {2}.0",
+    "BSD-2-Clause": "the {BSD 2-Clause} License",
+    "BSD-3-Clause": "the {BSD 3-Clause} License",
+    **{f"CC-{kind}-{version}": f"{{CC {kind} {version}}}" for version in ("2.0", "3.0", "4.0")
+       for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+    "GPL-2.0": "the {GNU General Public} License, version {2}",
+    "GPL-3.0": "the {GNU General Public} License, version {3}",
+    "ISC": "the {ISC} License",
+    "LGPL-2.1": "the {GNU Lesser General Public} License, version {2.1}",
+    "LGPL-3.0": "the {GNU Lesser General Public} License, version {3}",
+    "MIT": "the {MIT} License",
+    "MPL-2.0": "the {Mozilla Public} License, version {2}.0",
+}
+
+# The notice that the GNU licences ask for at the start of each file.
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+{{GNU {name}}} License as published by the Free Software Foundation, either version {{{version}}} of the License, or
+(at your option) any later version.  This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+
 TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
-    "Apache-2.0": "Licensed under the {Apache} License, Version {2}.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under {CC BY 4.0}.",
-    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
-    "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}.",
-    "GPL-3.0": "This work is licensed under the {GNU General Public} License, version {3}.",
-    "MIT": "Released under the {MIT} License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files, to deal in the Software without restriction",
+    **{name: f"Licensed under {called}." for name, called in NAMES.items()},
+    **{f"{name}-header": GNU_HEADER.format(name=called, version=version) for name, called, version in (
+        ("AGPL-3.0", "Affero General Public", "3"), ("GPL-2.0", "General Public", "2"),
+        ("GPL-3.0", "General Public", "3"), ("LGPL-2.0", "Library General Public", "2"),
+        ("LGPL-2.1", "Lesser General Public", "2.1"), ("LGPL-3.0", "Lesser General Public", "3"))},
+    "Apache-2.0-header": "Licensed under the {Apache} License, Version {2}.0 (the \"License\"); you may not use this file "
+                         "except in compliance with the License. You may obtain a copy of the License at",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the {Mozilla Public} License, v. {2}.0. If a copy "
+                      "of the MPL was not distributed with this file, You can obtain one at",
+    # Opening words alone, for texts that were cut or edited after them.
+    "BSD-opening": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                   "provided that the following conditions are met",
+    "MIT-opening": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                   "associated documentation files, to deal in the Software without restriction",
+    # Whole licences, as published.
+    **{f"{path.stem}-text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))},
 }
 
 
@@ -60,14 +90,12 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def align(a: list[bytes], b: list[bytes], at_a: int = 0, at_b: int = 0) -> list[tuple[int, int]]:
     """Positions of words matched in both lists, in order."""
-    found = []
-    while a and b and a[0] == b[0]:
-        found.append((at_a, at_b))
-        a, b, at_a, at_b = a[1:], b[1:], at_a + 1, at_b + 1
-    tail = []
-    while a and b and a[-1] == b[-1]:
-        tail.append((at_a + len(a) - 1, at_b + len(b) - 1))
-        a, b = a[:-1], b[:-1]
+    head = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    found = [(at_a + i, at_b + i) for i in range(head)]
+    a, b, at_a, at_b = a[head:], b[head:], at_a + head, at_b + head
+    same = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    tail = [(at_a + len(a) - i, at_b + len(b) - i) for i in range(1, same + 1)]
+    a, b = a[:len(a) - same], b[:len(b) - same]
     once_a, once_b = Counter(a), Counter(b)
     place = {w: i for i, w in enumerate(b) if once_b[w] == 1}
     anchors = _increasing([(i, place[w]) for i, w in enumerate(a) if once_a[w] == 1 and w in place])
@@ -115,8 +143,20 @@ class Template:
     def find(self, text: list[bytes], places: dict[bytes, list[int]]) -> Iterator[tuple[float, int, int]]:
         """Coverage, first and last word of each stretch of ``text`` that covers the template."""
         size, slack = len(self.words), len(self.words) // 4 + 2
-        for start in sorted({at - i for seed, shifts in self.seeds.items() for at in places.get(seed, ())
-                             for i in shifts}):
+        needed = self.least * size - 1e-9
+        if len(text) < needed or self.seeds.keys().isdisjoint(places):
+            return
+        if size > LONG:
+            held = Counter(text)
+            if sum(min(n, held[word]) for word, n in Counter(self.words).items()) < needed:
+                return
+        starts = Counter(at - i for seed, shifts in self.seeds.items() for at in places.get(seed, ()) for i in shifts)
+        # Starts this close see the same stretch of a long template; the one that most words speak for is tried.
+        near, tried = slack // 4 if size > LONG else 0, set()
+        for start in sorted(starts, key=lambda x: (-starts[x], x)):
+            if start in tried or min(len(text), start + size + slack) - max(0, start - slack) < needed:
+                continue
+            tried.update(range(start - near, start + near + 1))
             # The exact stretch first: a wider one may hold parts of equal neighbours, which hide the anchors.
             best, first = [], 0
             for begin, end in ((start, start + size), (start, start + size + slack), (start - slack, start + size + slack)):
@@ -126,14 +166,25 @@ class Template:
                     best, first = pairs, begin
                 if len(best) == size:
                     break
-            if best and len(best) >= self.least * size - 1e-9:
+            if best and len(best) >= needed:
+                if size > LONG:
+                    # Places that fewer words speak for, inside this match, would only find parts of it.
+                    tried.update(range(first + best[0][1] - slack // 2, first + best[-1][1] - slack))
                 yield len(best) / size, first + best[0][1], first + best[-1][1]
 
 
-def scan_text(text: bytes | None, templates: list[Template]) -> list[tuple[str, float, int, int]]:
-    """Licence, coverage, first and last word of every notice; of overlapping ones the longest match stays."""
+def seed_words(templates: list[Template]) -> set[bytes]:
+    return {seed for t in templates for seed in t.seeds}
+
+
+def scan_text(text: bytes | None, templates: list[Template],
+              seeds: set[bytes] | None = None) -> list[tuple[str, float, int, int]]:
+    """Licence, coverage, first and last word of every notice; of overlapping ones the longest match stays.
+
+    ``seeds`` are the templates' ``seed_words``, which callers with many texts gather once.
+    """
     text_words = words(text)
-    seeds = {seed for t in templates for seed in t.seeds}
+    seeds = seed_words(templates) if seeds is None else seeds
     places: dict[bytes, list[int]] = {}
     for at, word in enumerate(text_words):
         if word in seeds:
@@ -160,13 +211,14 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, least: float
     repeated documents and repeated notices each get their own rows.
     """
     chosen = [Template(name, text, least) for name, text in (TEMPLATES if templates is None else templates).items()]
+    seeds = seed_words(chosen)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, out = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                if notices := scan_text(text, chosen):
+                if notices := scan_text(text, chosen, seeds):
                     text_words = words(text)
                     rows += [i] * len(notices)
                     out += [(*n, b" ".join(text_words[n[2]:n[3] + 1]).decode()) for n in notices]

@@ -118,3 +118,29 @@ def test_a_notice_near_the_start_of_a_text_is_found():
     ("Released under the BSD License.", "MIT"), ("Released under the MIT-0 License.", "MIT")])
 def test_a_notice_of_another_licence_or_version_is_not_mistaken(text, other):
     assert other not in notices(text)
+
+
+GPL_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+
+
+def test_published_headers_are_found():
+    assert notices(GPL_HEADER) == ["GPL-3.0-header"]
+    assert notices(GPL_HEADER.replace("General", "Lesser General")) == ["LGPL-3.0-header"]
+    assert notices(GPL_HEADER.replace("version 3", "version 2") * 3) == ["GPL-2.0-header"] * 3
+
+
+@pytest.mark.parametrize("name", [name for name in license_scan.TEMPLATES if name.endswith("-text")])
+def test_whole_licences_are_found_under_their_own_name(name):
+    text = license_scan.TEMPLATES[name]
+    assert notices(f"Some words before. {text} Some words after. {text}") == [name] * 2
+    edited = " ".join(word for i, word in enumerate(text.split()) if i % 40 != 39)
+    assert notices(f"Some words before. {edited}") == [name]
