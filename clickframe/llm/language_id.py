@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickframe.llm.text import Memo, shuffle_partitions, stored, unused, words
 
-# Texts to learn from, at most about so many of each language.
+# Different texts to learn from, at most about so many of each language.
 TRAINING_TEXTS = 250
 ROUNDS = 2
 UNDETERMINED = "und"
@@ -109,12 +109,19 @@ def _expected(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[
 
 
 def training_texts(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
-    """About ``limit`` texts of each language, chosen by a hash of the text."""
-    sizes = labelled.groupBy("lang").count().collect()
+    """About ``limit`` different texts of each language, chosen by a hash of the text; one at least.
+
+    Copies count once, however many there are.  Texts without a word teach nothing and are left out.
+    """
+    labelled = labelled.select("lang", "text").filter(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
+    places = 1 << 52
+    place = F.pmod(F.xxhash64("text"), F.lit(places))
+    sizes = (labelled.select("lang", place.alias("place")).distinct()
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).collect())
     if not sizes:
         return labelled
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, limit / r["count"]))])
-    return labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    last = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], max(r["first"], min(places, places * limit // r["n"])))])
+    return labelled.filter(place <= last[F.col("lang")]).distinct()
 
 
 def fit(labelled: DataFrame, pieces: list[bytes], limit: int = TRAINING_TEXTS, rounds: int = ROUNDS) -> PieceModel:

@@ -144,3 +144,14 @@ def test_whole_licences_are_found_under_their_own_name(name):
     assert notices(f"Some words before. {text} Some words after. {text}") == [name] * 2
     edited = " ".join(word for i, word in enumerate(text.split()) if i % 40 != 39)
     assert notices(f"Some words before. {edited}") == [name]
+
+
+def test_copies_neither_crowd_out_nor_swell_the_training_texts(spark):
+    # Texts made up for the test: each language has one text with many copies and 40 others.
+    rows = [(f"{lang} copy", lang) for lang in "abcdefgh" for _ in range(5000)]
+    rows += [(f"{lang} text {i}", lang) for lang in "abcdefgh" for i in range(40)] + [("!?", "a")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    drawn = Counter(r.lang for r in language_id.training_texts(labelled, 20).collect())
+    assert set(drawn) == set("abcdefgh") and max(drawn.values()) <= 41 and 80 < sum(drawn.values()) < 240
+    assert set(Counter(r.lang for r in language_id.training_texts(labelled, 1).collect())) == set("abcdefgh")
+    assert language_id.training_texts(labelled, 1000).count() == 8 * 41
