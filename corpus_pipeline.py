@@ -15,8 +15,13 @@ from clickframe.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those that are null or have no letter."""
+    """Drop documents whose language can't be told: those that are null or have no letter.
+
+    Without any labels there is no language to learn, and all other documents stay just the same.
+    """
     model = language_id.fit(docs, language_id.read_pieces())
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(language_id.LETTER.pattern))
     row = unused(docs, "row")
     found = language_id.identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "text"), model)
     return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(f"{row}.*")

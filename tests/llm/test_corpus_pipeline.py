@@ -21,3 +21,11 @@ def test_each_stage_keeps_the_columns_and_only_drops_rows(spark, small):
     for r in packed:
         used[r.sequence_id] = used.get(r.sequence_id, 0) + r.length
     assert max(used.values()) <= 4096
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    # Texts made up for the test.
+    rows = [(1, "The cat sat down.", None), (2, "Ça", None), (3, "12 !?", None), (4, "", None), (5, None, None), (6, "猫", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
