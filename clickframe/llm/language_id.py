@@ -9,6 +9,7 @@ segmentations too.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ from clickframe.llm.text import Memo, shuffle_partitions, stored, unused, words
 TRAINING_TEXTS = 250
 ROUNDS = 2
 UNDETERMINED = "und"
-# Longer words are scored in parts of so many bytes, which keeps products of probabilities above zero.
-PART_BYTES = 32
+# Longer words, as in scripts without spaces, are summed on another scale, so that their probabilities stay above zero.
+PLAIN_BYTES = 32
 # Each piece counts as seen so often more than it was, in every language.
 SMOOTHING = 0.1
 LETTER = regex.compile(r"\p{L}")
@@ -42,7 +43,9 @@ class PieceModel:
     """Probability of each piece in each language."""
 
     def __init__(self, pieces: list[bytes], languages: list[str], probabilities: np.ndarray):
-        self.languages, self.longest = languages, min(PART_BYTES, max(map(len, pieces)))
+        self.languages = languages
+        # Pieces with a separator, such as runs of spaces, never occur in a word.
+        self.longest = max((len(p) for p in pieces if words(p) == [p]), default=1)
         self.table = dict(zip(pieces, probabilities.tolist()))
 
     def forward(self) -> Memo:
@@ -65,31 +68,60 @@ class PieceModel:
         memo = Memo(sums)
         return memo
 
+    def log_sums(self, word: bytes, forward: Memo) -> list[float]:
+        """Per language, the logarithm of the probability of all ways to write a word of any length."""
+        if len(word) <= PLAIN_BYTES:
+            return [math.log(s) for s in forward.function(word)]
+        logs = [0.0] * len(self.languages)
+        rows = [[1.0] * len(logs)]  # sums up to the last places, as far back as the longest piece reaches
+        for end in range(1, len(word) + 1):
+            total = [0.0] * len(logs)
+            for back in range(1, len(rows) + 1):
+                if (p := self.table.get(word[end - back:end])) is not None:
+                    total = [t + s * q for t, s, q in zip(total, rows[-back], p)]
+            rows = [*rows, total][-self.longest:]
+            if end % 8 == 0 or end == len(word):
+                logs = [x + math.log(t) for x, t in zip(logs, total)]
+                rows = [[s / t for s, t in zip(row, total)] for row in rows]
+        return logs
+
     def expected_pieces(self, part: bytes, language: int, times: int, forward: Memo, into: Counter) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of a word part of one language."""
+        """Add how often each piece is expected in ``times`` occurrences of a word of one language."""
         n = len(part)
-        before = [forward[part[:i]][language] for i in range(n + 1)]
         found = [(start, end, p[language]) for start in range(n)
                  for end in range(start + 1, min(n, start + self.longest) + 1)
                  if (p := self.table.get(part[start:end])) is not None]
+        if n > PLAIN_BYTES:
+            self._expected_in_long(part, found, times, into)
+            return
+        before = [forward[part[:i]][language] for i in range(n + 1)]
         after = [0.0] * n + [times / before[n]]
         for start, end, p in reversed(found):
             after[start] += p * after[end]
         for start, end, p in found:
             into[part[start:end]] += before[start] * p * after[end]
 
-
-def word_parts(text: bytes | None) -> list[bytes]:
-    """The words of a text, long ones cut into parts."""
-    found = words(text)
-    if found and max(map(len, found)) > PART_BYTES:
-        return [w[i:i + PART_BYTES] for w in found for i in range(0, len(w), PART_BYTES)]
-    return found
+    @staticmethod
+    def _expected_in_long(word: bytes, found: list[tuple[int, int, float]], times: int, into: Counter) -> None:
+        """The same with logarithms, for the pieces ``found`` in a word."""
+        n = len(word)
+        ending, starting = [[] for _ in range(n + 1)], [[] for _ in range(n + 1)]
+        for start, end, p in found:
+            ending[end].append((start, math.log(p)))
+            starting[start].append((end, math.log(p)))
+        before, after = [0.0] * (n + 1), [0.0] * (n + 1)
+        for sums, pieces, order in ((before, ending, range(1, n + 1)), (after, starting, range(n - 1, -1, -1))):
+            for i in order:
+                ways = [sums[j] + p for j, p in pieces[i]]
+                most = max(ways, default=-math.inf)
+                sums[i] = most + math.log(sum(math.exp(w - most) for w in ways)) if most > -math.inf else most
+        for start, end, p in found:
+            into[word[start:end]] += times * math.exp(before[start] + math.log(p) + after[end] - before[n])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter((lang, w) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) for w in word_parts(text))
+        counts = Counter((lang, w) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) for w in words(text))
         keys = list(zip(*counts)) or [[], []]
         yield pa.RecordBatch.from_arrays([pa.array(keys[0], pa.string()), pa.array(keys[1], pa.binary()),
                                           pa.array(counts.values(), pa.int64())], ["lang", "word", "n"])
@@ -156,7 +188,7 @@ class Identifier:
         row = len(self.memo)
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        self.table[row] = np.log(self.forward.function(part))
+        self.table[row] = self.model.log_sums(part, self.forward)
         return row
 
     def __call__(self, text: bytes | None) -> tuple[str, float]:
@@ -164,9 +196,12 @@ class Identifier:
             return UNDETERMINED, 0.0
         self.memo.trim()
         self.forward.trim()
-        parts = word_parts(text)
-        rows = np.fromiter(map(self.memo.__getitem__, parts), np.int64, len(parts))
+        found = words(text)
+        short = [w for w in found if len(w) <= PLAIN_BYTES]
+        rows = np.fromiter(map(self.memo.__getitem__, short), np.int64, len(short))
         total = self.table[rows].sum(axis=0)
+        if len(short) < len(found):
+            total += np.sum([self.model.log_sums(w, self.forward) for w in found if len(w) > PLAIN_BYTES], axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 

@@ -155,3 +155,18 @@ def test_copies_neither_crowd_out_nor_swell_the_training_texts(spark):
     assert set(drawn) == set("abcdefgh") and max(drawn.values()) <= 41 and 80 < sum(drawn.values()) < 240
     assert set(Counter(r.lang for r in language_id.training_texts(labelled, 1).collect())) == set("abcdefgh")
     assert language_id.training_texts(labelled, 1000).count() == 8 * 41
+
+
+def test_long_words_are_summed_over_all_cuts(monkeypatch):
+    pieces = [b"a", b"b", b"ab", b"ba", b"aba", b"bb"]
+    model = language_id.PieceModel(pieces, ["x", "y"], np.array([[.3, .1], [.2, .2], [.1, .3], [.2, .2], [.1, .1], [.1, .1]]))
+    word, forward = b"ababbab" * 7, model.forward()
+    sums = forward[word]
+    name, score = language_id.Identifier(model)(word)
+    assert name == "xy"[int(np.argmax(sums))] and score == pytest.approx(max(sums) / sum(sums), rel=1e-9)
+    long, plain = Counter(), Counter()
+    model.expected_pieces(word, 1, 3, forward, long)
+    monkeypatch.setattr(language_id, "PLAIN_BYTES", 100)
+    model.expected_pieces(word, 1, 3, forward, plain)
+    assert long == pytest.approx(plain)
+    assert language_id.Identifier(model)(b"ab" * 30 + b" " + b"ba" * 20)[1] <= 1
