@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents``, ``labels``, ``pages`` and ``benchmark`` of a folder.
+"""The operators applied to the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` of a folder.
 
 Every job takes ``(spark, data_dir)`` and reads whole tables.  Jobs that learn keep some
 documents out of training, chosen by a checksum of the id, so that their quality can be measured.
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.llm import (
-    decontaminate, digest_index, host_reputation, katz, language_id, license_scan, near_copies, packing, toxicity,
+    centroids, decontaminate, digest_index, host_reputation, katz, language_id, license_scan, near_copies, packing,
+    top_products, toxicity,
 )
+from clickframe.llm.vectors import whole_numbers
 from clickframe.sources.tables import read_table
 
 # Rules for whole hosts and their subdomains, by the start of the path; the longest that fits decides.
@@ -22,6 +24,9 @@ MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 JUNK_RUN = r"#{2,}|\${2,}|%{2,}|\*{2,}|(?:&(?:amp;)?){2,}"
 # A page is bad if it has more junk runs than this for each of its words.
 MOST_JUNK = 0.05
+# Components of embeddings are compared as whole numbers of 1/256.
+EMBEDDING_SCALE = 256
+EMBEDDING_WIDTH = 64
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -93,3 +98,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of all documents with the same text stays."""
     return digest_index.label_copies(read_table(spark, data_dir, "documents"))
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), whole_numbers(F.col("embedding"), EMBEDDING_SCALE).alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every 50th one."""
+    vectors = _embeddings(spark, data_dir).withColumn("query", F.pmod("id", F.lit(50)) == 0)
+    return top_products.top_products(vectors).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, and how far from the centroids the embeddings lie."""
+    return centroids.cluster(_embeddings(spark, data_dir), EMBEDDING_WIDTH).withColumnRenamed("id", "vec_id")
