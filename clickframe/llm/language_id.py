@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,7 +44,7 @@ class PieceModel:
     """Probability of each piece in each language."""
 
     def __init__(self, pieces: list[bytes], languages: list[str], probabilities: np.ndarray):
-        self.languages = languages
+        self.languages, self.key = languages, uuid.uuid4().hex
         # Pieces with a separator, such as runs of spaces, never occur in a word.
         self.longest = max((len(p) for p in pieces if words(p) == [p]), default=1)
         self.table = dict(zip(pieces, probabilities.tolist()))
@@ -206,6 +207,16 @@ class Identifier:
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+_latest: list[Identifier] = []
+
+
+def identifier(model: PieceModel) -> Identifier:
+    """The identifier of a model; the tasks of a worker process share it with the words that it remembers."""
+    if not _latest or _latest[0].model.key != model.key:
+        _latest[:] = [Identifier(model)]
+    return _latest[0]
+
+
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's share of the probability) to rows with a ``text``.
 
@@ -214,7 +225,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     input are replaced.
     """
     def predict(batches):
-        judge = Identifier(model)
+        judge = identifier(model)
         for batch in batches:
             found = [judge(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
             names, scores = zip(*found) if found else ([], [])
