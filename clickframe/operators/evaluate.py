@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.operators.ordered import running_totals
+from clickframe.operators.ordered import running_totals, top_per_group
 
 
 def usable(score: str = "score"):
@@ -15,6 +16,10 @@ def usable(score: str = "score"):
     return F.col(score).isNotNull() & ~F.isnan(score)
 
 
+def finite(score: str = "score"):
+    return usable(score) & (F.abs(score) < float("inf"))
+
+
 def latest_scores(scores: DataFrame, keys: Sequence[str] = ("run_id", "id")) -> DataFrame:
     """One usable score per key: the latest ``scored_at``, then the highest score.
 
@@ -54,6 +59,36 @@ def exact_auc(pairs: DataFrame, group_cols: Sequence[str], label: str = "label",
     return agg.select(*group_cols, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"), auc.alias("auc"))
 
 
+def best_thresholds(pairs: DataFrame, group_cols: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Per group, the threshold with the highest F1 when scores above it are predicted positive.
+
+    Every distinct score is tried; equal F1 values go to the highest one.  What each predicts follows from running
+    sums over the distinct scores, so no group is sorted in a single task.  Groups without a positive are left out.
+    """
+    by_score = pairs.groupBy(*group_cols, score).agg(
+        F.sum(F.col(label).cast("bigint")).alias("pos"), F.count(F.lit(1)).alias("n"))
+    sums = running_totals(by_score, list(group_cols), [F.col(score).asc()], {"pos_to": "pos", "n_to": "n"}, inclusive=True)
+    totals = by_score.groupBy(*group_cols).agg(F.sum("pos").alias("positives"), F.sum("n").alias("_rows")).where("positives > 0")
+    hits, predicted = F.col("positives") - F.col("pos_to"), F.col("_rows") - F.col("n_to")
+    cuts = sums.join(totals, list(group_cols)).select(
+        *group_cols, F.col(score).alias("threshold"), "positives", predicted.alias("predicted_clicks"),
+        F.when(predicted > 0, hits / predicted).alias("precision"), (hits / F.col("positives")).alias("recall"),
+        (2 * hits / (predicted + F.col("positives"))).alias("f1"))
+    return top_per_group(cuts, group_cols, [F.desc("f1"), F.desc("threshold")], 1).drop("rank")
+
+
+def rising_curve(pairs: DataFrame, label: str = "label", score: str = "score") -> IsotonicRegressionModel | None:
+    """The never-falling function of the score with the least squared error, written to ``probability``; None without pairs.
+
+    Equal scores are averaged first, which the fit weighs by their number.  Between learned scores the
+    function runs straight, and it keeps its end values beyond them.
+    """
+    points = pairs.groupBy(score).agg(F.avg(F.col(label).cast("double")).alias("rate"), F.count(F.lit(1)).cast("double").alias("n"))
+    if points.isEmpty():
+        return None
+    return IsotonicRegression(featuresCol=score, labelCol="rate", weightCol="n", predictionCol="probability").fit(points)
+
+
 # Exact AUC over a view ``scored(label, score)`` (plus grouping columns), a tie counting one half.
 def exact_auc_sql(source: str, group_cols: Sequence[str] = ()) -> str:
     g = ", ".join(group_cols)
