@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.schema import IMPRESSION_COLUMNS, LABELED_COLUMNS
-from clickframe.session import run_dir
+from clickframe.session import run_dir, stored_rows
 from clickframe.sources import tables
-from clickframe.sources.feed import HEADERS, PREFIXES, parse_feed, rejected_rows
+from clickframe.sources.feed import HEADERS, PREFIXES, header_verdicts, parse_feed, rejected_rows
 
 
 def load_feed(spark: SparkSession, data_dir: str, kind: str, target: str | None = None) -> DataFrame:
@@ -17,7 +17,8 @@ def load_feed(spark: SparkSession, data_dir: str, kind: str, target: str | None
     The output table is partitioned by ``status``: 'good' holds the typed rows, and
     'rejected' the quarantined lines with their reason.  Returns the good rows.
     """
-    parsed = parse_feed(tables.impression_feed(spark, data_dir), kind)
+    feed = tables.impression_feed(spark, data_dir)
+    parsed = parse_feed(feed, kind, stored_rows(header_verdicts(feed), "feed_headers"))
     status = F.when(F.col("reason").isNull(), "good").otherwise("rejected")
     path = target or f"{run_dir(spark, f'load_{kind}_feed')}/checked"
     checked = parsed.withColumn("status", status)
@@ -39,7 +40,8 @@ def load_unlabeled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed data line that fails validation, with the first reason it fails."""
     feed = tables.impression_feed(spark, data_dir)
-    return rejected_rows(parse_feed(feed, "labeled")).unionByName(rejected_rows(parse_feed(feed, "unlabeled")))
+    headers = stored_rows(header_verdicts(feed), "feed_headers")
+    return rejected_rows(parse_feed(feed, "labeled", headers)).unionByName(rejected_rows(parse_feed(feed, "unlabeled", headers)))
 
 
 def _feed_sql(kind: str) -> str:

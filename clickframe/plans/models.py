@@ -55,7 +55,7 @@ def _scores(model: PipelineModel, rows: DataFrame, kind: str = "classifier") ->
     return M.best_per_id(scored)
 
 
-def _write_report(spark: SparkSession, path: str, report: dict) -> None:
+def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Store a small JSON report of a run next to its output."""
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "report string").coalesce(1) \
         .write.mode("errorifexists").text(path)
@@ -208,7 +208,7 @@ def network_classifier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_five_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoders fitted once; five models trained and each scoring every distinct unlabelled id."""
     rows, _, width, fitted = fit_one_hot_models(spark, data_dir)
-    _write_report(spark, f"{run_dir(spark, 'one_hot_five_model_scores')}/report",
+    write_report(spark, f"{run_dir(spark, 'one_hot_five_model_scores')}/report",
                   {"vector_width": width, "models": list(fitted)})
     test = _test_rows(rows)
     out = None
@@ -303,7 +303,7 @@ def cv_forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         train_auc = evaluator.evaluate(cv.bestModel.transform(train))
     finally:
         train.unpersist()
-    _write_report(spark, f"{run_dir(spark, 'cv_forest_grid_scores')}/report", {
+    write_report(spark, f"{run_dir(spark, 'cv_forest_grid_scores')}/report", {
         "mean_auc": {str(s): m for s, m in zip(FOREST_SIZES, cv.avgMetrics)},
         "winner_num_trees": cv.bestModel.getNumTrees, "winner_training_auc": train_auc})
     model = M.combine(features, cv.bestModel)

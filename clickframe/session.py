@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +39,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored_rows(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, for plans that read the same rows several times."""
+    path = f"{run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point RDD checkpointing (used by iterative ML fits) at the shared folder."""
     current = spark.sparkContext.getCheckpointDir()

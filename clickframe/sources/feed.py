@@ -8,6 +8,7 @@ header verdict.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +85,14 @@ def parse_feed(feed: DataFrame, kind: str, headers: DataFrame | None = None) ->
     raw = {name: _field(i) for i, name in enumerate(columns)}
     data = data.withColumns({f"_r_{k}": v for k, v in raw.items()})
 
+    return typed_records(data, columns, F.size("_fields") == len(columns), ["file_name", "line_no", "line"])
+
+
+def typed_records(data: DataFrame, columns: Sequence[str], right_count: Column, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, ``reason`` (null when good) and the typed ``columns`` of every record.
+
+    ``data`` has the text of each field in ``_r_<column>`` and its file's header verdict in ``_header_ok``.
+    """
     def present(name: str) -> Column:
         return F.col(f"_r_{name}") != ""
 
@@ -93,11 +102,11 @@ def parse_feed(feed: DataFrame, kind: str, headers: DataFrame | None = None) ->
         ~present(c) | (F.col(f"_r_{c}").rlike(INTEGER_PATTERN) & F.expr(f"try_cast(_r_{c} AS BIGINT)").isNotNull())
         for c in NUMBER_COLUMNS])
     reason = (F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), "header")
-              .when(F.size("_fields") != len(columns), "field_count")
+              .when(~right_count, "field_count")
               .when(~present("id"), "missing_id")
               .when(~good_ts, "bad_timestamp")
               .when(~good_numbers, "bad_number"))
-    if kind == "labeled":
+    if "click" in columns:
         reason = reason.when(~F.col("_r_click").isin("0", "1"), "bad_label")
 
     def typed(name: str) -> Column:
@@ -110,7 +119,7 @@ def parse_feed(feed: DataFrame, kind: str, headers: DataFrame | None = None) ->
             return F.expr("try_cast(_r_click AS INT)").alias(name)
         return value.alias(name)
 
-    return data.select("file_name", "line_no", "line", reason.alias("reason"), *[typed(c) for c in columns])
+    return data.select(*kept, reason.alias("reason"), *[typed(c) for c in columns])
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
