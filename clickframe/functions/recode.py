@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +11,10 @@ from clickframe.schema import CODE_COLUMNS
 
 # Up to so many rules are inlined into the plan as literal maps; larger tables are joined.
 INLINED_RULES = 1_000
-# A literal map is searched key by key, so longer ones are split by a checksum of the key into parts of about this size.
-PART_RULES = 64
 
 
 def code_maps(rules: DataFrame) -> dict[str, dict[str, int]]:
-    """Collect a ``(field, raw_value, code)`` lookup table into one dict per field, as a saved model keeps it."""
+    """Collect a ``(field, raw_value, code)`` lookup table into one dict per field."""
     rows = rules.select("field", "raw_value", "code").collect()
     maps: dict[str, dict[str, int]] = {}
     for field, raw, code in rows:
@@ -48,19 +45,16 @@ def add_codes(df: DataFrame, maps: Mapping[str, Mapping[str, int]],
     return df.withColumns({out: recode(raw, maps.get(raw, {})) for raw, out in columns.items()})
 
 
-def map_parts(mapping: Mapping[str, int]) -> list[dict[str, int]]:
-    """The mapping split by ``crc32(key) % parts``."""
-    parts: list[dict[str, int]] = [{} for _ in range(-(-len(mapping) // PART_RULES))]
-    for raw, code in sorted(mapping.items()):
-        parts[zlib.crc32(raw.encode()) % len(parts)][raw] = int(code)
-    return parts
+def check_rules(rules: DataFrame) -> None:
+    """Raise an error if a raw value has two codes."""
+    two = rules.dropna(subset=["field", "raw_value", "code"]).groupBy("field", "raw_value").agg(F.count_distinct("code").alias("n"))
+    if clash := two.where("n > 1").first():
+        raise ValueError(f"recode table maps {clash['field']}={clash['raw_value']!r} to two codes")
 
 
 def join_codes(df: DataFrame, rules: DataFrame, columns: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
-    """Add one code column per raw column by joining a rules table of any size."""
-    clash = F.raise_error(F.concat(F.lit("recode table maps to two codes: "), F.col("raw_value"))).cast("int")
-    code = F.when(F.min("code") == F.max("code"), F.min("code")).otherwise(clash)
-    known = rules.dropna(subset=["field", "raw_value", "code"]).groupBy("field", "raw_value").agg(code.cast("int").alias("code"))
+    """Add one code column per raw column by joining a rules table of any size, checked by :func:`check_rules`."""
+    known = rules.dropna(subset=["field", "raw_value", "code"]).groupBy("field", "raw_value").agg(F.min("code").alias("code"))
     for raw, out in columns.items():
         field = known.where(F.col("field") == raw).select(F.col("raw_value").alias(f"_{raw}"), F.col("code").alias(out))
         df = df.join(field, df[raw] == field[f"_{raw}"], "left").drop(f"_{raw}")
@@ -70,5 +64,6 @@ def join_codes(df: DataFrame, rules: DataFrame, columns: Mapping[str, str] = COD
 def with_codes(df: DataFrame, rules: DataFrame, columns: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
     """Add one code column per raw column: from literal maps if the rules are few, else by joins."""
     if rules.limit(INLINED_RULES + 1).count() > INLINED_RULES:
+        check_rules(rules)
         return join_codes(df, rules, columns)
     return add_codes(df, code_maps(rules), columns)

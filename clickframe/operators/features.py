@@ -1,53 +1,72 @@
 """Feature pipelines as ``pyspark.ml`` stages, so one fitted model goes from raw rows to scores.
 
-Every stage is a stock Spark stage (``SQLTransformer``, ``Imputer``, ``StringIndexer``,
-``OneHotEncoder``, ``VectorAssembler``), so fitted pipelines save and load with the
-encoders inside and all work runs in the JVM.
+All stages but the first, :class:`Preparation`, are stock Spark stages.  Fitted pipelines save and load
+with the encoders inside, and all work on rows runs in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickframe.functions.recode import map_parts
-from clickframe.schema import CODE_COLUMNS, MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES
+from clickframe.functions import add_time_parts
+from clickframe.functions.recode import check_rules, join_codes
+from clickframe.operators.profile import column_modes, fill_values
+from clickframe.schema import MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES, RECODE_RULES_SCHEMA
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+class Preparation(Transformer, MLReadable, MLWritable):
+    """Codes, time parts and filled values of raw impressions, by recode rules and fill values learned once.
 
+    Both are kept as tables, in memory of the cluster and in a stored model alike.  Rows are joined with the rules,
+    which Spark broadcasts if they are few.  A column that had no value to learn stays null where it is null.
+    """
+
+    def __init__(self, rules: DataFrame, fills: DataFrame):
+        super().__init__()
+        self.rules, self.fills = rules, fills
+
+    @classmethod
+    def fit(cls, rows: DataFrame, rules: DataFrame, columns: Sequence[str] = MODE_FILL_COLUMNS) -> Preparation:
+        """Learn the commonest value of each of ``columns`` (ties to the lowest) after recoding."""
+        check_rules(rules)
+        fills = column_modes(join_codes(rows, rules), columns).select("column_name", F.col("mode").alias("value")).collect()
+        return cls(rules, rows.sparkSession.createDataFrame(fills, FILLS))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return fill_values(add_time_parts(join_codes(rows, self.rules)), {r["column_name"]: r["value"] for r in self.fills.collect()})
+
+    def write(self) -> MLWriter:
+        return _PreparationWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _PreparationReader()
+
+
+FILLS = "column_name string, value bigint"
 
-def recode_stage(maps: Mapping[str, Mapping[str, int]], columns: Mapping[str, str] = CODE_COLUMNS) -> SQLTransformer:
-    """Exact-match recodes as a literal-map lookup; unmatched or null text gives null."""
-    exprs = []
-    for raw, out in columns.items():
-        mapping = maps.get(raw, {})
-        if mapping:
-            parts = [", ".join(f"{_sql_text(k)}, {v}" for k, v in part.items()) for part in map_parts(mapping)]
-            lookup = f"map({parts[0]})"
-            if len(parts) > 1:
-                maps_sql = ", ".join(f"map({p})" if p else "CAST(map() AS MAP<STRING, INT>)" for p in parts)
-                lookup = f"element_at(array({maps_sql}), CAST(crc32(CAST({raw} AS BINARY)) % {len(parts)} AS INT) + 1)"
-            exprs.append(f"CAST(try_element_at({lookup}, {raw}) AS INT) AS {out}")
-        else:
-            exprs.append(f"CAST(NULL AS INT) AS {out}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
+class _PreparationWriter(MLWriter):
+    def __init__(self, preparation: Preparation):
+        super().__init__()
+        self.preparation = preparation
 
-def time_stage(ts: str = "datetime") -> SQLTransformer:
-    """Hour, minute and minute of day of the timestamp column."""
-    return SQLTransformer(statement=(
-        f"SELECT *, hour({ts}) AS hour_of_day, minute({ts}) AS minute_of_hour, "
-        f"hour({ts}) * 60 + minute({ts}) AS hour_min FROM __THIS__"))
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.preparation, path, self.sparkSession)
+        self.preparation.rules.write.parquet(f"{path}/rules")
+        self.preparation.fills.write.parquet(f"{path}/fills")
 
 
-def mode_fill_stage(columns: Sequence[str] = MODE_FILL_COLUMNS) -> Imputer:
-    """Fill nulls with the commonest value of each column (ties to the lowest)."""
-    return Imputer(strategy="mode", inputCols=list(columns), outputCols=list(columns))
+class _PreparationReader(MLReader):
+    def load(self, path: str) -> Preparation:
+        return Preparation(self.sparkSession.read.schema(RECODE_RULES_SCHEMA).parquet(f"{path}/rules"),
+                           self.sparkSession.read.schema(FILLS).parquet(f"{path}/fills"))
 
 
 def complete_stage(features: Sequence[str], out: str = "complete") -> SQLTransformer:
@@ -56,25 +75,24 @@ def complete_stage(features: Sequence[str], out: str = "complete") -> SQLTransfo
     return SQLTransformer(statement=f"SELECT *, ({cond}) AS {out} FROM __THIS__")
 
 
-def fit_ordinal_features(rows: DataFrame, maps: Mapping[str, Mapping[str, int]]) -> PipelineModel:
+def fit_ordinal_features(rows: DataFrame, rules: DataFrame) -> PipelineModel:
     """Recode, time parts, mode fill and the ten-slot ordinal vector, fitted on ``rows``."""
-    stages = [recode_stage(maps), time_stage(), mode_fill_stage(), complete_stage(ORDINAL_FEATURES),
-              VectorAssembler(inputCols=ORDINAL_FEATURES, outputCol="features", handleInvalid="keep")]
-    return Pipeline(stages=stages).fit(rows)
+    return PipelineModel([Preparation.fit(rows, rules), complete_stage(ORDINAL_FEATURES),
+                          VectorAssembler(inputCols=ORDINAL_FEATURES, outputCol="features", handleInvalid="keep")])
 
 
-def fit_one_hot_features(rows: DataFrame, maps: Mapping[str, Mapping[str, int]]) -> PipelineModel:
+def fit_one_hot_features(rows: DataFrame, rules: DataFrame) -> PipelineModel:
     """Recode, time parts, mode fill, then one-hot blocks of k-1 slots for k levels.
 
     Vocabularies come from a frequency ``StringIndexer`` fitted on ``rows``.  A null (or a
     level never seen in fitting) shares the all-zero code of the least common level, so
-    the vector keeps the k-1 layout whatever arrives at scoring time.  ``complete`` flags
-    rows with every feature present (only those are scored); ``trainable`` flags rows
-    whose numeric slots are present, so their vector is fully defined for training.
+    the vector keeps the k-1 layout whatever arrives at scoring time, and a missing number
+    is 0.  So every row has a vector to learn from; ``complete`` flags rows with every feature
+    present, and only those are scored.
     """
     idx_cols = [f"{b}_index" for b in ONE_HOT_BLOCKS]
     prep = Pipeline(stages=[
-        recode_stage(maps), time_stage(), mode_fill_stage(),
+        Preparation.fit(rows, rules),
         StringIndexer(inputCols=ONE_HOT_BLOCKS, outputCols=idx_cols, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
     ]).fit(rows)
@@ -86,10 +104,10 @@ def fit_one_hot_features(rows: DataFrame, maps: Mapping[str, Mapping[str, int]])
                             dropLast=True, handleInvalid="error")
     capped = cap.transform(prep.transform(rows))
     encoder_model = encoder.fit(capped)
-    assembled = [f"{c}_vec" if c in ONE_HOT_BLOCKS else c for c in ONE_HOT_ORDER]
+    numbers = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0) AS {c}_vec" for c in ONE_HOT_ORDER if c not in ONE_HOT_BLOCKS)
+    assembled = [f"{c}_vec" for c in ONE_HOT_ORDER]
     stages: list[Transformer] = list(prep.stages) + [
-        cap, encoder_model, complete_stage(ONE_HOT_ORDER),
-        complete_stage([c for c in ONE_HOT_ORDER if c not in ONE_HOT_BLOCKS], out="trainable"),
+        cap, encoder_model, complete_stage(ONE_HOT_ORDER), SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
         VectorAssembler(inputCols=assembled, outputCol="features", handleInvalid="keep")]
     return PipelineModel(stages=stages)
 

@@ -19,6 +19,9 @@ from clickframe.functions import positive_label
 from clickframe.schema import TRAIN
 
 SEED = 42
+# Partitions of a fit: so many, and one more for every so many rows.
+LEAST_PARTITIONS = 8
+PARTITION_ROWS = 100_000
 
 
 def forest_classifier(num_trees: int = 20, seed: int = SEED) -> RandomForestClassifier:
@@ -62,13 +65,12 @@ def stacker() -> LogisticRegression:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of an iterative fit over the session's shuffle partitions, in a fixed order.
+    """Deal the rows of an iterative fit over partitions, in a fixed order.
 
-    Forests draw their samples by partition and row, so the place of a row must follow from its
-    values alone: the same input then gives the same model on any number of cores.
+    Forests draw their samples by partition and row, so the place of a row must follow from the data alone: the same
+    input then gives the same model on any number of cores and under any settings.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *df.columns).sortWithinPartitions(*df.columns)
+    return df.repartition(LEAST_PARTITIONS + df.count() // PARTITION_ROWS, *df.columns).sortWithinPartitions(*df.columns)
 
 
 @contextmanager
@@ -81,10 +83,10 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         kept.unpersist()
 
 
-def training_rows(featured: DataFrame, label: str = "click", flag: str = "complete") -> DataFrame:
-    """Labelled rows passing ``flag`` (by default: all features present), with a 0/1 ``label``."""
-    return (featured.where((F.col("split") == TRAIN) & F.col(flag))
-            .withColumn("label", positive_label(label)))
+def training_rows(featured: DataFrame, label: str = "click", complete: bool = True) -> DataFrame:
+    """Labelled rows with a 0/1 ``label``, by default only those with all features present."""
+    rows = featured.where(F.col("split") == TRAIN)
+    return (rows.where("complete") if complete else rows).withColumn("label", positive_label(label))
 
 
 def click_probability(col: str = "probability") -> Column:
@@ -92,10 +94,14 @@ def click_probability(col: str = "probability") -> Column:
     return vector_to_array(col).getItem(1)
 
 
-def score_column(kind: str) -> Column:
-    """The click score of a fitted model's output: a probability, or the raw regression."""
-    raw = F.col("prediction") if kind == "regressor" else click_probability()
-    return F.when(F.col("complete"), raw)
+def score_column(scored: DataFrame, kind: str = "classifier") -> Column:
+    """The click score in a fitted model's output: a probability, or the raw regression.
+
+    It is null for rows that aren't complete, and for all if no row was complete enough to fit a model on.
+    """
+    if "prediction" not in scored.columns:
+        return F.lit(None).cast("double")
+    return F.when(F.col("complete"), F.col("prediction") if kind == "regressor" else click_probability())
 
 
 def combine(features: PipelineModel, *models: Model) -> PipelineModel:

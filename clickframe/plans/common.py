@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickframe.functions import add_time_parts, code_maps, with_codes
+from clickframe.functions import add_time_parts, with_codes
 from clickframe.operators.stacking import stack_sides
 from clickframe.sources import tables
 
@@ -13,10 +13,6 @@ def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sides(tables.labeled(spark, data_dir), tables.unlabeled(spark, data_dir))
 
 
-def maps(spark: SparkSession, data_dir: str) -> dict[str, dict[str, int]]:
-    return code_maps(tables.recode_rules(spark, data_dir))
-
-
 def coded(spark: SparkSession, data_dir: str, df: DataFrame | None = None) -> DataFrame:
     """Stacked rows (or ``df``) with browser/country/device codes and time parts added."""
     base = stacked(spark, data_dir) if df is None else df

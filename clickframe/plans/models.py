@@ -2,8 +2,7 @@
 
 Feature encoders are fitted once on both sides stacked together and applied to both.
 Ordinal models train on labelled rows whose ten features are all present; one-hot
-models on every labelled row whose vector is defined (a missing category is its block's
-all-zero code).  Every distinct unlabelled id is scored: an id on several rows keeps its
+models on every labelled row, a missing value having no entry in the vector.  Every distinct unlabelled id is scored: an id on several rows keeps its
 highest score, and an id whose features stay incomplete gets a null score.  Inputs are
 persisted for the passes of each fit and released afterwards.
 """
@@ -27,7 +26,7 @@ from clickframe.operators.evaluate import exact_auc
 from clickframe.operators.features import feature_width, fit_one_hot_features, fit_ordinal_features
 from clickframe.operators.vocab import one_hot_offsets
 from clickframe.plans.baselines import HOLDOUT_CUTOFF
-from clickframe.plans.common import maps, stacked as stacked_rows
+from clickframe.plans.common import stacked as stacked_rows
 from clickframe.plans.runs import SCORE_FILE_SCHEMA
 from clickframe.schema import ONE_HOT_BLOCKS, ONE_HOT_ORDER, TEST, TRAIN
 from clickframe.session import ensure_checkpoint_dir, run_dir
@@ -51,8 +50,8 @@ def _test_rows(rows: DataFrame) -> DataFrame:
 
 def _scores(model: PipelineModel, rows: DataFrame, kind: str = "classifier") -> DataFrame:
     """``(id, score)`` per distinct id of ``rows``."""
-    scored = model.transform(rows).select("id", M.score_column(kind).alias("score"))
-    return M.best_per_id(scored)
+    scored = model.transform(rows)
+    return M.best_per_id(scored.select("id", M.score_column(scored, kind).alias("score")))
 
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
@@ -67,10 +66,9 @@ def ordinal_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = N
     """Encoders fitted on all ``rows`` (both sides by default); a 20-tree forest on their complete labelled rows."""
     rows = stacked(spark, data_dir) if rows is None else M.spread(rows)
     with M.persisted(rows) as kept:
-        features = fit_ordinal_features(kept, maps(spark, data_dir))
+        features = fit_ordinal_features(kept, tables.recode_rules(spark, data_dir))
         with M.persisted(M.training_rows(features.transform(kept))) as train:
-            forest = M.forest_classifier(20).fit(train)
-    return M.combine(features, forest)
+            return features if train.isEmpty() else M.combine(features, M.forest_classifier(20).fit(train))
 
 
 def ordinal_forest_click_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -112,7 +110,8 @@ def holdout_auc_by_time(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     fit_rows = labeled.where(F.col("datetime") < cut).withColumn("split", F.lit(TRAIN))
     held = labeled.where(F.col("datetime") >= cut).withColumn("split", F.lit(TEST))
     model = ordinal_model(spark, data_dir, fit_rows)
-    scored = model.transform(held).select(F.col("click").alias("label"), M.score_column("classifier").alias("score"))
+    scored = model.transform(held)
+    scored = scored.select(F.col("click").alias("label"), M.score_column(scored).alias("score"))
     auc = exact_auc(scored.where(F.col("score").isNotNull()).withColumn("g", F.lit(1)), ["g"])
     counts = labeled.agg(F.count_if(F.col("datetime") < cut).alias("fit_rows"),
                          F.count_if(F.col("datetime") >= cut).alias("test_rows"),
@@ -127,7 +126,7 @@ def decision_tree_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One depth-5 tree on ordinal features whose low-cardinality slots are categorical."""
     rows = stacked(spark, data_dir)
     with M.persisted(rows) as kept:
-        features = fit_ordinal_features(kept, maps(spark, data_dir))
+        features = fit_ordinal_features(kept, tables.recode_rules(spark, data_dir))
         model = _fit_indexed_tree(features, kept)
     return _scores(model, _test_rows(rows))
 
@@ -137,6 +136,8 @@ def _fit_indexed_tree(features: PipelineModel, rows: DataFrame, train_filter=Non
     if train_filter is not None:
         train = train.where(train_filter)
     with M.persisted(train) as kept:
+        if kept.isEmpty():
+            return features
         indexer, tree = M.indexed_tree()
         indexer_model = indexer.fit(kept)
         tree_model = tree.fit(indexer_model.transform(kept))
@@ -166,10 +167,9 @@ def fit_one_hot_models(spark: SparkSession, data_dir: str, names: list[str] = ON
     ensure_checkpoint_dir(spark)
     rows = stacked(spark, data_dir)
     with M.persisted(rows) as kept:
-        features = fit_one_hot_features(kept, maps(spark, data_dir))
+        features = fit_one_hot_features(kept, tables.recode_rules(spark, data_dir))
         width = feature_width(features, kept)
-        # Every labelled row whose vector is defined trains; a null block is its all-zero code.
-        with M.persisted(M.training_rows(features.transform(kept), flag="trainable")) as train:
+        with M.persisted(M.training_rows(features.transform(kept), complete=False)) as train:
             fitted = {name: _fit_one_hot_model(name, features, train, width) for name in names}
     return rows, features, width, fitted
 
@@ -254,14 +254,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuning
 
-def _folded_training(spark: SparkSession, data_dir: str):
-    rows = stacked(spark, data_dir)
+def _folded_training(spark: SparkSession, data_dir: str, rows: DataFrame):
     with M.persisted(rows) as kept:
-        features = fit_one_hot_features(kept, maps(spark, data_dir))
-    train = (M.training_rows(features.transform(rows), flag="trainable")
+        features = fit_one_hot_features(kept, tables.recode_rules(spark, data_dir))
+    train = (M.training_rows(features.transform(rows), complete=False)
              .withColumn("fold", hash_fold("id", NUM_FOLDS))
              .select("id", "features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK))
-    return rows, features, train
+    return features, train
 
 
 def _fold_aucs(train: DataFrame, sizes: list[int]) -> dict[int, list[float]]:
@@ -279,20 +278,24 @@ def _fold_aucs(train: DataFrame, sizes: list[int]) -> dict[int, list[float]]:
 
 def cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, lowest and highest held-out AUC of each forest size over three id folds."""
-    _, _, train = _folded_training(spark, data_dir)
+    labeled = tables.labeled(spark, data_dir).withColumn("split", F.lit(TRAIN))
+    _, train = _folded_training(spark, data_dir, M.spread(labeled))
     try:
         aucs = _fold_aucs(train, FOREST_SIZES)
     finally:
         train.unpersist()
-    rows = [(s, sum(a) / len(a), min(a), max(a)) for s, a in aucs.items()]
-    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
+    # A fold without both clicks and non-clicks has no AUC and is left out.
+    found = {s: [a for a in values if a is not None] for s, values in aucs.items()}
+    rows = [(s, sum(a) / len(a), min(a), max(a)) if a else (s, None, None, None) for s, a in found.items()]
+    best = max(rows, key=lambda r: (r[1] or 0, -r[0]))[0]
     return spark.createDataFrame([(s, m, lo, hi, s == best) for s, m, lo, hi in rows],
                                  "num_trees int, mean_auc double, min_auc double, max_auc double, winner boolean")
 
 
 def cv_forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate forest sizes over id folds, refit the winner on all labelled rows, score."""
-    rows, features, train = _folded_training(spark, data_dir)
+    rows = stacked(spark, data_dir)
+    features, train = _folded_training(spark, data_dir, rows)
     forest = M.forest_classifier()
     grid = ParamGridBuilder().addGrid(forest.numTrees, FOREST_SIZES).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
@@ -324,10 +327,10 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     rows = stacked(spark, data_dir)
-    code_maps = maps(spark, data_dir)
+    rules = tables.recode_rules(spark, data_dir)
     with M.persisted(rows) as kept:
-        one_hot = fit_one_hot_features(kept, code_maps)
-        ordinal = fit_ordinal_features(kept, code_maps)
+        one_hot = fit_one_hot_features(kept, rules)
+        ordinal = fit_ordinal_features(kept, rules)
     keyed = (rows.withColumn("fold", F.when(F.col("split") == TRAIN, hash_fold("id", NUM_FOLDS)))
              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
 
@@ -341,13 +344,14 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
                     indexer, tree = M.indexed_tree()
                     indexer_model = indexer.fit(fit_rows)
                     return PipelineModel(stages=[indexer_model, tree.fit(indexer_model.transform(fit_rows))]), by_ordinal
-            train = M.training_rows(by_one_hot, flag="trainable")
+            train = M.training_rows(by_one_hot, complete=False)
             train = train if where is None else train.where(where)
             est = M.forest_classifier() if name == "forest_classifier" else M.boosted_classifier()
             return PipelineModel(stages=[est.fit(train)]), by_one_hot
 
         def base_scores(model: PipelineModel, part: DataFrame, name: str) -> DataFrame:
-            return model.transform(part).select("_row", M.score_column("classifier").alias(name))
+            scored = model.transform(part)
+            return scored.select("_row", M.score_column(scored).alias(name))
 
         oof = keyed.where(F.col("split") == TRAIN).select("_row", "id", "click")
         full = keyed.where(F.col("split") == TEST).select("_row", "id")

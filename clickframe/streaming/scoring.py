@@ -60,7 +60,8 @@ def start_scoring(spark: SparkSession, model_path: str, source: str, out: str, c
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     model = PipelineModel.load(model_path)
     firsts = first_arrivals(table_stream(spark, source, UNLABELED_SCHEMA, max_files_per_trigger))
-    scores = model.transform(firsts).select("id", score_column("classifier").alias("score"))
+    scored = model.transform(firsts)
+    scores = scored.select("id", score_column(scored).alias("score"))
     return (scores.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickframe.operators.features import feature_width, fit_one_hot_features
 from clickframe.plans import encoding, models
-from clickframe.plans.common import maps, stacked
+from clickframe.plans.common import stacked
 from clickframe.sources import tables
 
 
@@ -35,7 +35,7 @@ def test_holdout_auc_is_well_above_chance(spark, medium):
 
 def test_one_hot_pipeline_matches_layout(spark, small):
     rows = stacked(spark, small)
-    features = fit_one_hot_features(rows, maps(spark, small))
+    features = fit_one_hot_features(rows, tables.recode_rules(spark, small))
     width = feature_width(features, rows)
     layout = encoding.one_hot_layout(spark, small)
     assert width == layout.count()

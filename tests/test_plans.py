@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickframe.operators.ordered import running_totals
 from clickframe.plans import history, profiling, tables
 from clickframe.plans.common import stacked
 from tests.oracle import jobs_with_sql
@@ -36,11 +37,12 @@ def test_side_filter_prunes_the_other_table(spark, small):
     assert "unlabeled_impressions" in plan and "/labeled_impressions" not in plan
 
 
-def test_ordered_jobs_range_partition_instead_of_one_window_per_group(spark, small):
-    for df in (tables.row_position(spark, small), history.site_history_features(spark, small)):
-        df.write.format("noop").mode("overwrite").save()
-        plan = plan_of(df)
-        assert "rangepartitioning" in plan
+def test_a_busy_group_is_numbered_in_several_ranges(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, "busy").otherwise("other").alias("site"), "id")
+    spread = running_totals(rows, ["site"], [F.col("id").asc()], {"before": F.lit(1)}, num_partitions=8)
+    assert spread.where("site = 'busy'").select(F.max("before")).first()[0] == rows.where("site = 'busy'").count() - 1
+    ranges = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in spread.inputFiles()})
+    assert ranges.where("site = 'busy'").select("_part").distinct().count() > 3
 
 
 def test_profiles_scan_each_table_once(spark, small):

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickframe.functions import code_maps, with_codes
-from clickframe.operators.features import recode_stage
+from clickframe.functions import with_codes
+from clickframe.functions.recode import join_codes
 from clickframe.operators.vocab import index_rows, stored_vocabulary
 from clickframe.plans import encoding, runs, tables
 from clickframe.plans.common import stacked
@@ -18,7 +18,7 @@ def test_many_recode_rules(spark):
     table = spark.createDataFrame(rules, RECODE_RULES_SCHEMA)
     rows = spark.createDataFrame([(f"b'{i}\\", "d" if i % 2 else None, "x") for i in range(1600)],
                                  "browserid string, devid string, countrycode string")
-    for coded in (with_codes(rows, table), recode_stage(code_maps(table)).transform(rows)):
+    for coded in (with_codes(rows, table), join_codes(rows, table)):
         found = {r.browserid: (r.browser_code, r.device_code, r.country_code) for r in coded.collect()}
         assert found == {f"b'{i}\\": (i if i < 1500 else None, 7 if i % 2 else None, None) for i in range(1600)}
 
