@@ -24,8 +24,9 @@ LEAST_PARTITIONS = 8
 PARTITION_ROWS = 100_000
 
 
-def forest_classifier(num_trees: int = 20, seed: int = SEED) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed)
+def forest_classifier(num_trees: int = 20, seed: int = SEED, weight: str | None = None) -> RandomForestClassifier:
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees, seed=seed)
+    return forest.setWeightCol(weight) if weight else forest
 
 
 def forest_regressor(seed: int = SEED) -> RandomForestRegressor:

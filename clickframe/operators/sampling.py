@@ -5,7 +5,8 @@ directions the minority rows are range-partitioned and sorted by their projectio
 each row takes the ``k`` rows before and after it as candidates.  Every row therefore
 gets at most ``2 * k * projections`` candidates, whatever the data size or skew (ties
 are spread by a random key); the ``k`` nearest candidates by true distance are its
-neighbours.  New rows lie on the segment between a row and one of its neighbours.
+neighbours.  New rows lie on the segment between a row and one of its neighbours.  Codes have no
+order, so nothing lies between two of them: they only differ or not, and the neighbours vote on those of a new row.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickframe.session import stored_rows
+
 
 def _dot(cols: Sequence[Column], weights: Sequence[float]) -> Column:
     out = F.lit(0.0)
@@ -24,13 +27,14 @@ def _dot(cols: Sequence[Column], weights: Sequence[float]) -> Column:
     return out
 
 
-def smote(minority: DataFrame, key: str, features: Sequence[str], *, k: int = 5, per_row: int = 1,
+def smote(minority: DataFrame, key: str, features: Sequence[str], *, codes: Sequence[str] = (), k: int = 5, per_row: int = 1,
           projections: int = 4, seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     """New rows ``(source_key, neighbour_key, draw, *features)`` interpolated between neighbours.
 
     ``minority`` holds one row per ``key`` with non-null numeric ``features``.  Features
     are standardised for the distance only; new rows are interpolated in original units.
-    Each row makes ``per_row`` new rows, each towards a neighbour drawn at random.
+    Each row makes ``per_row`` new rows, each towards a neighbour drawn at random.  Columns in ``codes``, which are among
+    the features, take the commonest value of the row's neighbours instead (ties to the lowest).
     """
     spark = minority.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,20 +58,25 @@ def smote(minority: DataFrame, key: str, features: Sequence[str], *, k: int = 5,
                   .where(F.col("_cand").isNotNull()).distinct())
 
     other = scaled.select(F.col(key).alias("_cand"), F.col("_z").alias("_cz"))
-    dist = F.aggregate(F.zip_with("_z", "_cz", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    is_code = F.array(*[F.lit(c in codes) for c in features])
+    apart = F.zip_with(F.zip_with("_z", "_cz", lambda a, b: a - b), is_code,
+                       lambda d, code: F.when(code, (d != 0).cast("double")).otherwise(d * d))
+    dist = F.aggregate(apart, F.lit(0.0), lambda acc, x: acc + x)
     scored = (candidates.join(scaled.select(key, "_z"), key).join(other, "_cand")
               .withColumn("_d", dist))
     rank = F.row_number().over(Window.partitionBy(key).orderBy("_d", "_cand"))
-    neighbours = scored.withColumn("_rank", rank).where(F.col("_rank") <= k).select(key, "_cand", "_rank")
+    # Stored, since the candidates of tied rows are drawn at random, and both uses below must see the same ones.
+    neighbours = stored_rows(scored.withColumn("_rank", rank).where(F.col("_rank") <= k).select(key, "_cand", "_rank"), "neighbours")
 
-    counts = neighbours.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-    draws = counts.select(key, "_k", F.explode(F.sequence(F.lit(1), F.lit(per_row))).alias("draw"))
+    nb = scaled.select(F.col(key).alias("_cand"), *[F.col(c).alias(f"_n_{c}") for c in features])
+    votes = [F.mode(f"_n_{c}", True).alias(f"_v_{c}") for c in codes]
+    counts = neighbours.join(nb, "_cand").groupBy(key).agg(F.count(F.lit(1)).alias("_k"), *votes)
+    draws = counts.select(key, "_k", *[f"_v_{c}" for c in codes], F.explode(F.sequence(F.lit(1), F.lit(per_row))).alias("draw"))
     draws = draws.withColumn("_rank", (F.floor(F.rand(seed + 1) * F.col("_k")) + 1).cast("int")) \
         .withColumn("_gap", F.rand(seed + 2))
     picked = draws.join(neighbours, [key, "_rank"])
     base = scaled.select(key, *[F.col(c).alias(f"_b_{c}") for c in features])
-    nb = scaled.select(F.col(key).alias("_cand"), *[F.col(c).alias(f"_n_{c}") for c in features])
     out = picked.join(base, key).join(nb, "_cand")
     return out.select(F.col(key).alias("source_key"), F.col("_cand").alias("neighbour_key"), "draw",
-                      *[(F.col(f"_b_{c}") + F.col("_gap") * (F.col(f"_n_{c}") - F.col(f"_b_{c}"))).alias(c)
-                        for c in features])
+                      *[F.col(f"_v_{c}").alias(c) if c in codes else
+                        (F.col(f"_b_{c}") + F.col("_gap") * (F.col(f"_n_{c}") - F.col(f"_b_{c}"))).alias(c) for c in features])

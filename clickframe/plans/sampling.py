@@ -12,6 +12,9 @@ from clickframe.schema import MODE_FILL_COLUMNS, ORDINAL_FEATURES
 from clickframe.sources import tables
 
 
+TIME_FEATURES = ["hour_of_day", "minute_of_hour", "hour_min"]
+
+
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with the ten ordinal features, filled with modes learned on labelled rows only."""
     rows = coded(spark, data_dir, tables.labeled(spark, data_dir))
@@ -22,6 +25,22 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.where(complete)
 
 
+def synthetic_clicks(train: DataFrame, k: int = 5, per_row: int = 1, seed: int = 42) -> DataFrame:
+    """New click rows ``(id, *ORDINAL_FEATURES)`` like the click rows of ``train`` and their near neighbours.
+
+    Sites, offers and codes are those of the neighbours; only the time of day lies between two rows.  Exact repeats of
+    a click row count once.
+    """
+    clicks = (train.where(F.col("click") == 1).select("id", *ORDINAL_FEATURES).distinct()
+              .withColumn("row_key", F.xxhash64("id", *ORDINAL_FEATURES)))
+    codes = [c for c in ORDINAL_FEATURES if c not in TIME_FEATURES]
+    new = smote(clicks, "row_key", [*codes, "hour_min"], codes=codes, k=k, per_row=per_row, seed=seed)
+    minute = F.floor("hour_min")
+    times = {"hour_of_day": F.floor(minute / 60), "minute_of_hour": minute % 60, "hour_min": minute}
+    name = F.concat(F.lit("synthetic-"), F.col("source_key").cast("string"), F.lit("-"), F.col("draw").cast("string"))
+    return new.withColumns(times).select(name.alias("id"), *[F.col(c).cast("double").alias(c) for c in ORDINAL_FEATURES])
+
+
 def oversample_minority(spark: SparkSession, data_dir: str, k: int = 5, per_row: int = 1, seed: int = 42) -> DataFrame:
     """Labelled training rows plus synthetic click rows between each click row and its near neighbours.
 
@@ -30,12 +49,8 @@ def oversample_minority(spark: SparkSession, data_dir: str, k: int = 5, per_row:
     ``per_row`` new rows.
     """
     train = training_features(spark, data_dir)
-    clicks = (train.where(F.col("click") == 1).select("id", *ORDINAL_FEATURES).distinct()
-              .withColumn("row_key", F.xxhash64("id", *ORDINAL_FEATURES)))
-    new = smote(clicks, "row_key", ORDINAL_FEATURES, k=k, per_row=per_row, seed=seed)
-    synthetic = new.select(
-        F.concat(F.lit("synthetic-"), F.col("source_key").cast("string"), F.lit("-"), F.col("draw").cast("string"))
-        .alias("id"), F.lit(True).alias("synthetic"), F.lit(1).alias("click"), *ORDINAL_FEATURES)
+    synthetic = synthetic_clicks(train, k, per_row, seed).select(
+        "id", F.lit(True).alias("synthetic"), F.lit(1).alias("click"), *ORDINAL_FEATURES)
     original = train.select("id", F.lit(False).alias("synthetic"), "click",
                             *[F.col(c).cast("double").alias(c) for c in ORDINAL_FEATURES])
     return original.unionByName(synthetic)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.functions import hash_fold, positive_label
@@ -50,15 +50,17 @@ FROM labeled_impressions
 """
 
 
-def downsample_negatives(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
-    """Keep every click and each non-click with probability ``rate``, weighted 1/rate.
+def drawn(rate: float, seed: int) -> Column:
+    """True for every click and each non-click with probability ``rate``, on rows read straight from files.
 
     The draw is a hash of the seed and the row's place in its file, so the same seed and
     input files give the same rows however the files are split; no shuffle.
     """
-    rows = tables.labeled(spark, data_dir)
     place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    draw = F.shiftrightunsigned(place, 11) / float(1 << 53)
-    keep = (F.col("click") == 1) | (draw < rate)
+    return (F.col("click") == 1) | (F.shiftrightunsigned(place, 11) / float(1 << 53) < rate)
+
+
+def downsample_negatives(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
+    """Keep every click and each non-click with probability ``rate``, weighted 1/rate."""
     weight = F.when(F.col("click") == 1, F.lit(1.0)).otherwise(F.lit(1.0 / rate))
-    return rows.where(keep).select("id", "click", weight.alias("weight"))
+    return tables.labeled(spark, data_dir).where(drawn(rate, seed)).select("id", "click", weight.alias("weight"))
