@@ -28,7 +28,7 @@ from clickframe.operators.vocab import one_hot_offsets
 from clickframe.plans.baselines import HOLDOUT_CUTOFF
 from clickframe.plans.common import stacked as stacked_rows
 from clickframe.plans.runs import SCORE_FILE_SCHEMA
-from clickframe.schema import ONE_HOT_BLOCKS, ONE_HOT_ORDER, TEST, TRAIN
+from clickframe.schema import ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES, TEST, TRAIN
 from clickframe.session import ensure_checkpoint_dir, run_dir
 from clickframe.sources import tables
 from clickframe.sources.sinks import read_csv, write_csv
@@ -48,6 +48,11 @@ def _test_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TEST)
 
 
+def _labelled_scores(scores: DataFrame) -> DataFrame:
+    """Scores with the hard label ``prediction``: 1.0 above one half; null without a score."""
+    return scores.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+
+
 def _scores(model: PipelineModel, rows: DataFrame, kind: str = "classifier") -> DataFrame:
     """``(id, score)`` per distinct id of ``rows``."""
     scored = model.transform(rows)
@@ -201,8 +206,7 @@ def boosted_classifier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_classifier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward network on scaled one-hot features: click probability and hard class."""
-    scores = _one_hot_scores(spark, data_dir, "network")
-    return scores.withColumn("prediction", F.when(F.col("score").isNotNull(), (F.col("score") > 0.5).cast("double")))
+    return _labelled_scores(_one_hot_scores(spark, data_dir, "network"))
 
 
 def one_hot_five_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,20 +240,33 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, num_features int, num_trees int, total_nodes bigint, settings string")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of the one-hot forest summed over the slots of each source column."""
-    _, features, width, fitted = fit_one_hot_models(spark, data_dir, ["forest_classifier"])
-    forest = fitted["forest_classifier"].stages[-1]
+def _one_hot_importances(features: PipelineModel, forest) -> list[tuple[str, int, float]]:
+    """Source column, its slots and the sum of their importances, in slot order."""
     indexer = next(s for s in features.stages if hasattr(s, "labelsArray"))
     sizes = {b: len(labels) for b, labels in zip(ONE_HOT_BLOCKS, indexer.labelsArray)}
     offsets = one_hot_offsets(ONE_HOT_ORDER, sizes)
-    importances = forest.featureImportances.toArray()
-    out = []
+    importances, out = forest.featureImportances.toArray(), []
     for name in ONE_HOT_ORDER:
         n = max(sizes[name] - 1, 0) if name in sizes else 1
-        start = offsets[name]
-        out.append((name, n, float(sum(importances[start:start + n]))))
-    return spark.createDataFrame(out, "source string, slots int, importance double")
+        out.append((name, n, float(sum(importances[offsets[name]:offsets[name] + n]))))
+    return out
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of the one-hot forest summed over the slots of each source column."""
+    _, features, _, fitted = fit_one_hot_models(spark, data_dir, ["forest_classifier"])
+    return spark.createDataFrame(_one_hot_importances(features, fitted["forest_classifier"].stages[-1]),
+                                 "source string, slots int, importance double")
+
+
+def forest_importance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each source column in the ordinal forest and in the one-hot regression forest."""
+    forest = ordinal_model(spark, data_dir).stages[-1]
+    found = forest.featureImportances.toArray() if hasattr(forest, "featureImportances") else [0.0] * len(ORDINAL_FEATURES)
+    rows = [("forest_ordinal", name, 1, float(x)) for name, x in zip(ORDINAL_FEATURES, found)]
+    _, features, _, fitted = fit_one_hot_models(spark, data_dir, ["forest_regressor"])
+    rows += [("forest_regressor", *r) for r in _one_hot_importances(features, fitted["forest_regressor"].stages[-1])]
+    return spark.createDataFrame(rows, "model string, source string, slots int, importance double")
 
 
 # ---------------------------------------------------------------- tuning
@@ -294,6 +311,15 @@ def cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate forest sizes over id folds, refit the winner on all labelled rows, score."""
+    return _tuned_scores(spark, data_dir).withColumnRenamed("score", "click")
+
+
+def tuned_forest_click_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and hard label of every distinct unlabelled id from the cross-validated forest."""
+    return _labelled_scores(_tuned_scores(spark, data_dir))
+
+
+def _tuned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stacked(spark, data_dir)
     features, train = _folded_training(spark, data_dir, rows)
     forest = M.forest_classifier()
@@ -310,7 +336,7 @@ def cv_forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_auc": {str(s): m for s, m in zip(FOREST_SIZES, cv.avgMetrics)},
         "winner_num_trees": cv.bestModel.getNumTrees, "winner_training_auc": train_auc})
     model = M.combine(features, cv.bestModel)
-    return _scores(model, _test_rows(rows)).withColumnRenamed("score", "click")
+    return _scores(model, _test_rows(rows))
 
 
 # ---------------------------------------------------------------- stacking

@@ -26,3 +26,11 @@ def test_synthetic_clicks_hold_only_known_codes(spark, small):
         if c not in sampling.TIME_FEATURES:
             assert made.select(c).subtract(clicks.select(c)).count() == 0
     assert made.where("hour_of_day * 60 + minute_of_hour <> hour_min OR hour_min < 0 OR hour_min >= 1440").count() == 0
+
+
+def test_missing_value_treatments_share_their_held_out_rows(spark, medium):
+    rows = {r.treatment: r for r in experiments.missing_treatment_comparison(spark, medium).collect()}
+    assert set(rows) == {"constant", "mode", "merchant", "own_value", "dropped"}
+    assert len({(r.test_rows, r.positives) for r in rows.values()}) == 1
+    assert all(0.55 < r.auc <= 1 for r in rows.values())
+    assert 0 < rows["dropped"].fit_rows < rows["mode"].fit_rows == rows["own_value"].fit_rows

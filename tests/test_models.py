@@ -69,6 +69,32 @@ def test_feature_importances_sum_to_one(spark, small):
     assert abs(sum(r.importance for r in rows) - 1) < 1e-9
 
 
+def test_importances_of_two_forests(spark, small):
+    rows = models.forest_importance_by_model(spark, small).collect()
+    assert len(rows) == 20 and all(r.importance >= 0 and (r.slots or not r.importance) for r in rows)
+    for model in ("forest_ordinal", "forest_regressor"):
+        assert abs(sum(r.importance for r in rows if r.model == model) - 1) < 1e-9
+    layout = {r.source: r["count"] for r in encoding.one_hot_layout(spark, small).groupBy("source").count().collect()}
+    assert {r.source: r.slots for r in rows if r.model == "forest_regressor" and r.slots} == layout
+
+
+def test_tuned_labels_agree_with_the_tuned_scores(spark, small):
+    labels = models.tuned_forest_click_labels(spark, small)
+    scores = models.cv_forest_grid_scores(spark, small).withColumnRenamed("click", "score")
+    assert labels.select("id", "score").exceptAll(scores).count() == 0 and labels.count() == distinct_test_ids(spark, small)
+    assert labels.where("score < 0 OR score > 1 OR NOT prediction <=> CAST(score > 0.5 AS DOUBLE)").count() == 0
+
+
+def test_summary_describes_the_fitted_models(spark, small):
+    rows = {r.model: r for r in models.model_summary(spark, small).collect()}
+    assert set(rows) == set(models.ONE_HOT_MODELS)
+    width = encoding.one_hot_layout(spark, small).count()
+    assert all(r.num_features == width for r in rows.values())
+    assert rows["network"].num_trees is None and f"{width}" in rows["network"].settings
+    for name in models.ONE_HOT_MODELS[:4]:
+        assert rows[name].num_trees == 20 and rows[name].total_nodes > 20
+
+
 def test_cv_metrics_are_ordered_and_one_winner(spark, small):
     rows = models.cv_grid_metrics(spark, small).collect()
     assert sorted(r.num_trees for r in rows) == [10, 20]
