@@ -7,8 +7,9 @@ shuffle), and what is new is appended.  Only DataFrame and SQL functions are use
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,27 +23,38 @@ INDEX_COLUMNS = "digest STRING, keep_id BIGINT, group_size BIGINT, batch STRING"
 class DigestIndex:
     """Digests of all texts admitted so far, kept at ``path``.
 
-    Opening the same path again, in this or another session, continues the same index; it must
-    then be opened with the same number of buckets.
+    Opening the same path again, in this or another session, continues the same index with the number of buckets that
+    it was made with; ``buckets`` only counts for a new one.  ``close`` takes the index out of the session's catalog and
+    leaves its files alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
-        self.spark, self.path, self.buckets = spark, path, buckets
-        self.table = f"digest_index_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE TABLE {self.table} ({INDEX_COLUMNS}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+        self.spark, self.location = spark, f"{path.rstrip('/')}/digests"
+        settings = f"{path.rstrip('/')}/settings"
+        try:
+            self.buckets = spark.read.schema("buckets INT").parquet(settings).first()["buckets"]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self.buckets = buckets
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(settings)
+        self.table = f"digest_index_{hashlib.md5(self.location.encode()).hexdigest()}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({INDEX_COLUMNS}) USING parquet "
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.location}'")
+        spark.catalog.refreshTable(self.table)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def append(self, groups: DataFrame) -> str:
-        """Add the ``(digest, keep_id, group_size)`` rows whose digest the index lacks; returns the batch's name."""
-        batch = uuid.uuid4().hex
+    def append(self, groups: DataFrame, batch: str) -> None:
+        """Add the ``(digest, keep_id, group_size)`` rows whose digest the index lacks, as part of ``batch``."""
         fresh = (groups.join(self.rows().hint("merge"), "digest", "left_anti")
                  .select("digest", "keep_id", "group_size", F.lit(batch).alias("batch")))
         fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
-        return batch
+
+    def close(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
 def copy_groups(digests: DataFrame) -> DataFrame:
@@ -61,25 +73,29 @@ def label_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     digests = stored(docs.select("doc_id", text_digest().alias("digest")), "digests")
     index = DigestIndex(spark, run_dir(spark, "digest_index"), shuffle_partitions(spark))
-    index.append(copy_groups(digests))
+    index.append(copy_groups(digests), "all")
     # Texts that occur once need no partner, and an ordinary shuffled join lets Spark split a hot digest.
-    repeated = (spark.read.schema(index.rows().schema).parquet(index.path)
-                .filter("group_size > 1").select("digest", "keep_id", "group_size"))
+    groups = spark.read.schema(index.rows().schema).parquet(index.location)
+    index.close()
+    repeated = (groups.filter("group_size > 1").select("digest", "keep_id", "group_size"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return digests.join(repeated, "digest", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def admit(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Whole rows of ``docs`` whose text the index lacks, one per distinct text, and add them to the index.
+def admit(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
+    """Whole rows of ``docs`` whose text no other batch brought, one per distinct text, and add them to the index.
+
+    ``batch`` names this delivery of documents.  If the job fails before its rows are stored, run it again
+    with the same documents and name: what a batch itself put in the index never keeps its rows out.
 
     Of equal texts the row with the largest ``doc_id`` stays (a null id only if there is no
     other); of rows that repeat both id and text, any one.  Columns are those of ``docs``.
     """
     digest = unused(docs, "digest")
     keyed = docs.withColumn(digest, text_digest())
-    batch = index.append(copy_groups(keyed.select("doc_id", F.col(digest).alias("digest"))))
+    index.append(copy_groups(keyed.select("doc_id", F.col(digest).alias("digest"))), batch)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     # Map-side aggregation keeps one row per digest and task, so a huge group of copies is never shuffled whole.
     newest = keyed.groupBy(digest).agg(F.max_by(row, F.struct("doc_id")).alias("row"))

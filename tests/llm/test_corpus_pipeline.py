@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from clickframe.llm.text import stored
 from clickframe.sources.tables import read_table
@@ -29,3 +31,18 @@ def test_documents_without_any_language_label_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
+
+
+def test_missing_languages_are_filled_and_known_ones_stay(spark, small):
+    docs = read_table(spark, small, "documents").withColumn("label", F.col("lang")).withColumn(
+        "lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 4 > 0, F.col("lang")))
+    kept = corpus_pipeline.known_language(spark, docs, small)
+    assert kept.columns == docs.columns and kept.filter("lang IS NULL").count() == 0
+    assert kept.join(docs.select("doc_id", F.col("lang").alias("given")), "doc_id").filter("given <> lang").count() == 0
+    assert kept.filter("label <> lang").count() < 0.02 * kept.count()
+
+
+def test_empty_table(spark, small, tmp_path):
+    read_table(spark, small, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    read_table(spark, small, "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
