@@ -15,21 +15,25 @@ from clickframe.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those that are null or have no letter.
+    """Give every document without a language the one that its text is written in, and drop those where it can't be told.
 
-    Without any labels there is no language to learn, and all other documents stay just the same.
+    These are documents that are null or have no letter.  Without any labels there is no language to learn, and all
+    other documents stay just the same.
     """
     model = language_id.fit(docs, language_id.read_pieces())
     if not model.languages:
         return docs.filter(F.col("text").rlike(language_id.LETTER.pattern))
     row = unused(docs, "row")
     found = language_id.identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "text"), model)
-    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(f"{row}.*")
+    known = F.coalesce(F.col(f"{row}.lang"), "lang_pred").alias("lang")
+    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(
+        *[known if c == "lang" else F.col(f"{row}.`{c}`") for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return digest_index.admit(docs, digest_index.DigestIndex(spark, run_dir(spark, "digest_index"), shuffle_partitions(spark)))
+    index = digest_index.DigestIndex(spark, run_dir(spark, "digest_index"), shuffle_partitions(spark))
+    return digest_index.admit(docs, index, "documents")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
