@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.llm.text import Memo, shuffle_partitions, stored, unused, words
+from clickframe.llm.text import Memo, shuffle_partitions, stored, words
 
 # Different texts to learn from, at most about so many of each language.
 TRAINING_TEXTS = 250
@@ -29,6 +29,8 @@ ROUNDS = 2
 UNDETERMINED = "und"
 # Longer words, as in scripts without spaces, are summed on another scale, so that their probabilities stay above zero.
 PLAIN_BYTES = 32
+# Words, and beginnings of words, that a worker process remembers.
+REMEMBERED = 250_000
 # Each piece counts as seen so often more than it was, in every language.
 SMOOTHING = 0.1
 LETTER = regex.compile(r"\p{L}")
@@ -66,7 +68,7 @@ class PieceModel:
                     total = [t + s * q for t, s, q in zip(total, memo[string[:start]], p)]
             return total
 
-        memo = Memo(sums)
+        memo = Memo(sums, REMEMBERED)
         return memo
 
     def log_sums(self, word: bytes, forward: Memo) -> list[float]:
@@ -182,7 +184,7 @@ class Identifier:
     """Scores texts with a model, remembering the words it has met."""
 
     def __init__(self, model: PieceModel):
-        self.model, self.memo, self.forward = model, Memo(self._row), model.forward()
+        self.model, self.memo, self.forward = model, Memo(self._row, REMEMBERED), model.forward()
         self.table = np.empty((1 << 12, len(model.languages)))
 
     def _row(self, part: bytes) -> int:
@@ -227,13 +229,13 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     def predict(batches):
         judge = identifier(model)
         for batch in batches:
-            found = [judge(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
+            found = [judge(text) for text in batch.column(at).cast(pa.binary()).to_pylist()]
             names, scores = zip(*found) if found else ([], [])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()),
-                                              pa.array(scores, pa.float64())],
-                                             [*batch.schema.names[:-1], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "lang_pred", "score"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    columns = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").cast("binary").alias(unused(docs, "bytes")))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:-1])
-    return columns.mapInArrow(predict, f"{schema + ', ' if schema else ''}lang_pred string, score double")
+    at = [c.lower() for c in kept].index("text")
+    columns = docs.select(*[F.col(f"`{c}`") for c in kept])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields)
+    return columns.mapInArrow(predict, f"{schema}, lang_pred string, score double")
