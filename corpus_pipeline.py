@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.llm import decontaminate, digest_index, language_id, near_copies, packing
-from clickframe.llm.text import shuffle_partitions, stored, unused
+from clickframe.llm.text import shuffle_partitions, stored
 from clickframe.session import run_dir
 from clickframe.sources.tables import read_table
 
@@ -23,11 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.fit(docs, language_id.read_pieces())
     if not model.languages:
         return docs.filter(F.col("text").rlike(language_id.LETTER.pattern))
-    row = unused(docs, "row")
-    found = language_id.identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "text"), model)
-    known = F.coalesce(F.col(f"{row}.lang"), "lang_pred").alias("lang")
-    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(
-        *[known if c == "lang" else F.col(f"{row}.`{c}`") for c in docs.columns])
+    # Other names keep the columns apart from those of the answer.
+    names = {c: c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
+    found = language_id.identify(docs.toDF(*names.values()), model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[(F.coalesce(name, "lang_pred") if c == "lang" else F.col(name)).alias(c) for c, name in names.items()])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
