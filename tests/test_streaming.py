@@ -86,7 +86,8 @@ def test_stream_scores_equal_batch_scores_of_first_arrival(spark, small):
     # Parts were cut by row position, so the first arrival of an id is its first row in the table.
     first = (rows.withColumn("_pos", F.col("_metadata.row_index")).groupBy("id")
              .agg(F.min_by(F.struct(*IMPRESSION_COLUMNS), "_pos").alias("r")).select("r.*"))
-    batch = model.transform(first).select("id", score_column("classifier").alias("batch_score"))
+    scored = model.transform(first)
+    batch = scored.select("id", score_column(scored).alias("batch_score"))
     joined = got.join(batch, "id")
     assert joined.count() == got.count()
     assert joined.where(~F.col("score").eqNullSafe(F.col("batch_score"))).count() == 0
