@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier)
-from pyspark.ml.feature import StandardScaler, VectorIndexer
+from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -55,10 +55,22 @@ def scaler() -> StandardScaler:
     return StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True)
 
 
-def indexed_tree(max_categories: int = 10, seed: int = SEED) -> tuple[VectorIndexer, DecisionTreeClassifier]:
-    """A slot indexer (low-cardinality slots become categorical) and a depth-5 gini tree."""
-    return (VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"),
-            DecisionTreeClassifier(featuresCol="indexed", labelCol="label", maxDepth=5, impurity="gini", seed=seed))
+def indexed_tree(seed: int = SEED) -> DecisionTreeClassifier:
+    """A depth-5 gini tree on the slots that :func:`fit_slot_indexer` has marked."""
+    return DecisionTreeClassifier(featuresCol="indexed", labelCol="label", maxDepth=5, impurity="gini", seed=seed)
+
+
+def fit_slot_indexer(labelled: DataFrame, features: Sequence[str], vector: str = "features",
+                     max_categories: int = 10) -> VectorIndexerModel:
+    """Mark the slots of ``vector`` with at most ``max_categories`` values in the columns ``features`` as categories.
+
+    Every row counts with the values that it has: a missing one is replaced by the lowest of its column, which adds none.
+    """
+    lowest = labelled.agg(*[F.min(c).alias(c) for c in features]).first().asDict()
+    known = labelled.select(*features).fillna({c: v for c, v in lowest.items() if v is not None})
+    assembler = VectorAssembler(inputCols=list(features), outputCol=vector, handleInvalid="keep")
+    return VectorIndexer(inputCol=vector, outputCol="indexed", maxCategories=max_categories, handleInvalid="keep").fit(
+        assembler.transform(known))
 
 
 def stacker() -> LogisticRegression:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickframe.operators.ordered import positions
 from clickframe.operators.profile import frequencies
-from clickframe.session import run_dir
+from clickframe.session import stored_rows
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,10 +24,16 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_levels(counts: DataFrame) -> DataFrame:
-    """Number the non-null levels of each column from 0: most rows first, then text ascending."""
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("level").asc())
-    return (counts.where(F.col("level").isNotNull())
-            .withColumn("level_index", (F.row_number().over(w) - 1).cast("int")))
+    """Number the non-null levels of each column from 0: most rows first, then text ascending.
+
+    The levels of a free-text column may be as many as its rows, so they are numbered in ranges.
+    """
+    return number(counts.where(F.col("level").isNotNull()), [F.col("rows").desc(), F.col("level").asc()], "level_index")
+
+
+def number(levels: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each ``column_name`` from 0 in ``order``."""
+    return positions(levels, ["column_name"], order, name).withColumn(name, (F.col(name) - 1).cast("int"))
 
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,10 +43,7 @@ def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def stored_vocabulary(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
     """The vocabulary, stored below the shared folder so that it is counted once, and its levels per column."""
-    spark = df.sparkSession
-    vocab, path = vocabulary(df, columns), run_dir(df.sparkSession, "vocabulary")
-    vocab.write.mode("errorifexists").parquet(f"{path}/levels")
-    vocab = spark.read.schema(vocab.schema).parquet(f"{path}/levels")
+    vocab = stored_rows(vocabulary(df, columns), "vocabulary")
     found = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
     return vocab, {c: found.get(c, 0) for c in columns}
 

@@ -42,8 +42,8 @@ IMPUTE_MODE_SQL = "WITH" + CODED_CTE + "\n" + "\nUNION ALL\n".join(_mode_sql(c)
 def impute_device_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a missing device code with its site's commonest code, else the overall commonest.
 
-    The per-site modes are one row per site; the join back is a hash join on siteid that
-    adaptive execution broadcasts when small and splits when one site is hot.
+    Only rows that lack a code and have a site are joined with the modes, one row per site; adaptive
+    execution broadcasts these when small and splits a hot site.
     """
     c = coded(spark, data_dir)
     known = c.where(F.col("siteid").isNotNull() & F.col("device_code").isNotNull())
@@ -52,7 +52,9 @@ def impute_device_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
                                          .alias("_best"))
                   .select("siteid", F.col("_best.code").alias("site_mode")))
     overall = column_modes(c, ["device_code"]).select("mode").scalar()
-    out = c.join(site_modes, on="siteid", how="left")
+    lacking = F.col("device_code").isNull() & F.col("siteid").isNotNull()
+    out = c.where(lacking).join(site_modes, on="siteid", how="left").unionByName(
+        c.where(~lacking).withColumn("site_mode", F.lit(None).cast("int")))
     device = F.coalesce(F.col("device_code"), F.col("site_mode"), overall.cast("int"))
     return out.select("split", "id", "siteid", device.alias("device_code"))
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.operators.profile import fill_values, learn_modes, melt
 from clickframe.operators.vocab import (
-    index_rows, level_counts, one_hot_entries, one_hot_offsets, one_hot_slots, ordinal_entries, rank_levels,
+    index_rows, level_counts, number, one_hot_entries, one_hot_offsets, one_hot_slots, ordinal_entries, rank_levels,
     stored_vocabulary)
 from clickframe.plans.common import CODED_CTE, coded
 from clickframe.schema import MODE_FILL_COLUMNS, ONE_HOT_BLOCKS, ONE_HOT_ORDER, ORDINAL_FEATURES, TRAIN
+from clickframe.session import stored_rows
 
 # Columns numbered by index_categories: raw country and device text, merged browser code.
 INDEXED_COLUMNS = ["category", "merchant", "countrycode", "devid", "browser_code"]
@@ -24,7 +25,7 @@ def filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of each indexed column over both sides, plus the extra index null takes."""
-    counts = level_counts(coded(spark, data_dir), INDEXED_COLUMNS)
+    counts = stored_rows(level_counts(coded(spark, data_dir), INDEXED_COLUMNS), "level_counts")
     vocab = rank_levels(counts).select("column_name", "level", "level_index", "rows")
     # Nulls aren't counted as levels, so a column without values gets its extra index too.
     extra = counts.groupBy("column_name").agg(F.count("level").cast("int").alias("level_index")).select(
@@ -58,15 +59,14 @@ SELECT column_name, NULL, k, 0 FROM sizes
 
 def reindex_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the first indices again by the same rule, exposing how tied levels get reordered."""
-    counts = level_counts(coded(spark, data_dir), INDEXED_COLUMNS)
+    counts = stored_rows(level_counts(coded(spark, data_dir), INDEXED_COLUMNS), "level_counts")
     first = rank_levels(counts)
     sizes = counts.groupBy("column_name").agg(F.count("level").cast("int").alias("k"))
     nulls = counts.where(F.col("level").isNull()).join(sizes, "column_name").select(
         "column_name", F.col("k").alias("first_index"), "rows")
     firsts = first.select("column_name", F.col("level_index").alias("first_index"), "rows").unionByName(nulls)
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("first_index").cast("string").asc())
-    return firsts.select("column_name", "first_index", (F.row_number().over(w) - 1).cast("int").alias("second_index"),
-                         "rows")
+    return number(firsts, [F.col("rows").desc(), F.col("first_index").cast("string").asc()], "second_index").select(
+        "column_name", "first_index", "second_index", "rows")
 
 
 REINDEX_CATEGORIES_SQL = "WITH" + CODED_CTE + "," + _sql_vocab("coded", INDEXED_COLUMNS) + """,

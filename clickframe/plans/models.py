@@ -2,22 +2,24 @@
 
 Feature encoders are fitted once on both sides stacked together and applied to both.
 Ordinal models train on labelled rows whose ten features are all present; one-hot
-models on every labelled row, a missing value having no entry in the vector.  Every distinct unlabelled id is scored: an id on several rows keeps its
-highest score, and an id whose features stay incomplete gets a null score.  Inputs are
-persisted for the passes of each fit and released afterwards.
+models on every labelled row, a missing value having no entry in the vector.  Every
+distinct unlabelled id is scored: an id on several rows keeps its highest score, and an
+id whose features stay incomplete gets a null score.  Inputs are persisted for the passes
+of each fit and released afterwards.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.functions import hash_fold
@@ -136,17 +138,13 @@ def decision_tree_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(model, _test_rows(rows))
 
 
-def _fit_indexed_tree(features: PipelineModel, rows: DataFrame, train_filter=None) -> PipelineModel:
-    train = M.training_rows(features.transform(rows))
-    if train_filter is not None:
-        train = train.where(train_filter)
-    with M.persisted(train) as kept:
-        if kept.isEmpty():
+def _fit_indexed_tree(features: PipelineModel, rows: DataFrame) -> PipelineModel:
+    featured = features.transform(rows)
+    with M.persisted(M.training_rows(featured)) as train:
+        if train.isEmpty():
             return features
-        indexer, tree = M.indexed_tree()
-        indexer_model = indexer.fit(kept)
-        tree_model = tree.fit(indexer_model.transform(kept))
-    return M.combine(features, indexer_model, tree_model)
+        indexer = M.fit_slot_indexer(featured.where(F.col("split") == TRAIN), ORDINAL_FEATURES)
+        return M.combine(features, indexer, M.indexed_tree().fit(indexer.transform(train)))
 
 
 # ---------------------------------------------------------------- one-hot models
@@ -341,60 +339,51 @@ def _tuned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stacking
 
-_BASES = ["forest_classifier", "boosted_classifier", "decision_tree"]
+# Base models, and whether each learns from complete rows only.
+_BASES = {"forest_classifier": False, "boosted_classifier": False, "decision_tree": True}
+
+
+def _fit_bases(train: DataFrame) -> dict[str, Model]:
+    """One fitted model of each base kind from labelled rows with both kinds of feature vectors."""
+    kinds = {"forest_classifier": M.forest_classifier, "boosted_classifier": M.boosted_classifier,
+             "decision_tree": M.indexed_tree}
+    with M.persisted(train) as kept:
+        return {name: kinds[name]().fit(kept.where("complete") if complete else kept) for name, complete in _BASES.items()}
+
+
+def _with_base_scores(rows: DataFrame, bases: dict[str, Model]) -> DataFrame:
+    """``id, label`` of ``rows`` and the score of each base model, which take the same rows one after another."""
+    for name, model in bases.items():
+        scored = model.transform(rows)
+        rows = scored.withColumn(name, M.score_column(scored)).drop("rawPrediction", "probability", "prediction")
+    return rows.select("id", "label", *bases)
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic model over out-of-fold scores of a forest, a boosted model and a tree.
 
     Each labelled row's base scores come from models fitted without its id fold; the
-    unlabelled rows are scored by base models fitted on all labelled rows.  The row table
-    is checkpointed so the row keys joining the three score columns are stable.
+    unlabelled rows are scored by base models fitted on all labelled rows.  If no labelled
+    row is complete there is nothing to combine, and every score is null.
     """
     ensure_checkpoint_dir(spark)
     rows = stacked(spark, data_dir)
-    rules = tables.recode_rules(spark, data_dir)
     with M.persisted(rows) as kept:
-        one_hot = fit_one_hot_features(kept, rules)
-        ordinal = fit_ordinal_features(kept, rules)
-    keyed = (rows.withColumn("fold", F.when(F.col("split") == TRAIN, hash_fold("id", NUM_FOLDS)))
-             .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
-
-    with M.persisted(one_hot.transform(keyed)) as by_one_hot, M.persisted(ordinal.transform(keyed)) as by_ordinal:
-        def fit_base(name: str, where) -> tuple[PipelineModel, DataFrame]:
-            """Model stages fitted on the featured labelled rows passing ``where``, and their feature table."""
-            if name == "decision_tree":
-                train = M.training_rows(by_ordinal)
-                train = train if where is None else train.where(where)
-                with M.persisted(train) as fit_rows:
-                    indexer, tree = M.indexed_tree()
-                    indexer_model = indexer.fit(fit_rows)
-                    return PipelineModel(stages=[indexer_model, tree.fit(indexer_model.transform(fit_rows))]), by_ordinal
-            train = M.training_rows(by_one_hot, complete=False)
-            train = train if where is None else train.where(where)
-            est = M.forest_classifier() if name == "forest_classifier" else M.boosted_classifier()
-            return PipelineModel(stages=[est.fit(train)]), by_one_hot
-
-        def base_scores(model: PipelineModel, part: DataFrame, name: str) -> DataFrame:
-            scored = model.transform(part)
-            return scored.select("_row", M.score_column(scored).alias(name))
-
-        oof = keyed.where(F.col("split") == TRAIN).select("_row", "id", "click")
-        full = keyed.where(F.col("split") == TEST).select("_row", "id")
-        for name in _BASES:
-            parts = None
-            for fold in range(NUM_FOLDS):
-                model, featured = fit_base(name, F.col("fold") != fold)
-                part = base_scores(model, featured.where((F.col("split") == TRAIN) & (F.col("fold") == fold)), name)
-                parts = part if parts is None else parts.unionByName(part)
-            oof = oof.join(parts, "_row", "left")
-            model, featured = fit_base(name, None)
-            full = full.join(base_scores(model, featured.where(F.col("split") == TEST), name), "_row", "left")
-        assemble = VectorAssembler(inputCols=_BASES, outputCol="base_scores", handleInvalid="skip")
-        train = assemble.transform(oof.withColumn("label", (F.col("click") == 1).cast("double")))
-        lr = M.stacker().fit(train)
-    complete = " AND ".join(f"{b} IS NOT NULL" for b in _BASES)
-    scored = lr.transform(VectorAssembler(inputCols=_BASES, outputCol="base_scores", handleInvalid="keep")
-                          .transform(full))
-    score = F.when(F.expr(complete), M.click_probability())
-    return M.best_per_id(scored.select("id", score.alias("score")))
+        features = fit_one_hot_features(kept, tables.recode_rules(spark, data_dir))
+    ordinal = VectorAssembler(inputCols=ORDINAL_FEATURES, outputCol="ordinal", handleInvalid="keep")
+    with M.persisted(ordinal.transform(features.transform(rows))) as featured:
+        if M.training_rows(featured).isEmpty():
+            return _test_rows(rows).select("id", F.lit(None).cast("double").alias("score")).distinct()
+        indexer = M.fit_slot_indexer(featured.where(F.col("split") == TRAIN), ORDINAL_FEATURES, "ordinal")
+        ready = indexer.transform(featured).select("split", "id", "click", "complete", "features", "indexed")
+        train = M.training_rows(ready, complete=False).withColumn("fold", hash_fold("id", NUM_FOLDS))
+        held_out = [_with_base_scores(train.where(F.col("fold") == fold), _fit_bases(train.where(F.col("fold") != fold)))
+                    for fold in range(NUM_FOLDS)]
+        assemble = VectorAssembler(inputCols=list(_BASES), outputCol="base_scores", handleInvalid="keep")
+        with M.persisted(assemble.transform(reduce(DataFrame.unionByName, held_out).dropna(subset=list(_BASES)))) as known:
+            combined = M.stacker().fit(known)
+        bases = _fit_bases(train)
+    test = ordinal.transform(features.transform(_test_rows(rows))).withColumn("label", F.lit(None).cast("double"))
+    scored = combined.transform(assemble.transform(_with_base_scores(indexer.transform(test), bases)))
+    complete = reduce(Column.__and__, [F.col(name).isNotNull() for name in _BASES])
+    return M.best_per_id(scored.select("id", F.when(complete, M.click_probability()).alias("score")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickframe.operators.ordered import running_totals
-from clickframe.plans import profiling
+from clickframe.plans import encoding, profiling
 from clickframe.plans.common import stacked
 from tests.oracle import jobs_with_sql
 
@@ -45,6 +45,13 @@ def test_a_busy_group_is_numbered_in_several_ranges(spark):
     assert ranges.where("site = 'busy'").select("_part").distinct().count() > 3
 
 
+def test_levels_are_numbered_without_a_window_over_a_column(spark, small):
+    for job in (encoding.index_categories, encoding.reindex_categories, encoding.one_hot_layout):
+        windows = re.findall(r"\bWindow \[(?:.*row_number|.*\[column_name)[^\n]*", plan_of(job(spark, small)))
+        assert not any("row_number" in w for w in windows)
+        assert all("_part" in w for w in windows)
+
+
 def test_profiles_scan_each_table_once(spark, small):
     for df in (profiling.null_counts(spark, small), profiling.value_counts(spark, small),
                profiling.daily_profile(spark, small)):

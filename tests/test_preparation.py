@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clickframe.operators.features import Preparation
+from clickframe.operators.models import fit_slot_indexer
 from clickframe.plans import models
 from clickframe.schema import RECODE_RULES_SCHEMA
 from clickframe.sources import tables
@@ -39,7 +40,8 @@ def without_devices(spark, small, tmp_path):
 
 def test_a_feature_that_is_always_null_gives_null_scores(spark, without_devices):
     ids = tables.unlabeled(spark, without_devices).select("id").distinct().count()
-    for job in (models.ordinal_forest_click_scores, models.forest_classifier_one_hot, models.decision_tree_indexed):
+    for job in (models.ordinal_forest_click_scores, models.forest_classifier_one_hot, models.decision_tree_indexed,
+                models.stacked_ensemble):
         scores = job(spark, without_devices)
         assert scores.count() == ids and scores.where(F.col(scores.columns[-1]).isNotNull()).count() == 0
 
@@ -53,3 +55,9 @@ def test_scores_do_not_depend_on_session_settings(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_slots_are_marked_from_incomplete_rows_too(spark):
+    # Values made up for the test: column a has 12 values, but only 6 of them in rows that also have b.
+    rows = spark.createDataFrame([(i % 12, None if i % 2 else i % 3) for i in range(24)], "a int, b int")
+    assert set(fit_slot_indexer(rows, ["a", "b"]).categoryMaps) == {1}
