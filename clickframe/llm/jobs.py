@@ -24,6 +24,9 @@ MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 JUNK_RUN = r"#{2,}|\${2,}|%{2,}|\*{2,}|(?:&(?:amp;)?){2,}"
 # A page is bad if it has more junk runs than this for each of its words.
 MOST_JUNK = 0.05
+# Words in the host or path of a url that mark a page as one nobody wants to train on.
+BAD_URL_WORDS = ("ads adult bet bets betting casino escort escorts gambling malware pharmacy phishing pills poker porn sex "
+                 "slots spam viagra warez xxx").split()
 # Components of embeddings are compared as whole numbers of 1/256.
 EMBEDDING_SCALE = 256
 EMBEDDING_WIDTH = 64
@@ -39,16 +42,25 @@ def junk_page(html: Column) -> Column:
     return F.regexp_count(text, F.lit(JUNK_RUN)) > MOST_JUNK * F.regexp_count(text, F.lit(r"\S+"))
 
 
+def bad_url(url: Column) -> Column:
+    """Whether the host or path of a url has one of the bad words, as a word of its own."""
+    host_path = F.lower(F.concat(*host_reputation.host_and_path(url)))
+    return host_path.rlike(rf"(?<![a-z0-9])(?:{'|'.join(BAD_URL_WORDS)})(?![a-z0-9])")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how well it matches."""
     return license_scan.scan(read_table(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by rule or by its host's share of junk pages."""
+    """Allow or block every page, by rule or by its host's share of bad pages: junk text or a bad word in the url.
+
+    One such page doesn't condemn a host, and a host that is known to be bad takes its clean pages with it.
+    """
     pages = read_table(spark, data_dir, "pages")
     host, _ = host_reputation.host_and_path(F.col("url"))
-    outcomes = pages.select(host.alias("host"), junk_page(F.col("html")).alias("bad"))
+    outcomes = pages.select(host.alias("host"), (bad_url(F.col("url")) | junk_page(F.col("html"))).alias("bad"))
     return host_reputation.judge(pages, outcomes, URL_RULES)
 
 

@@ -73,3 +73,49 @@ def test_a_page_is_judged_by_its_whole_text(spark):
              f"<p>Some words</p><script>{'a && b; ' * 50}": False, "": False, None: None}
     rows = spark.createDataFrame([(p,) for p in pages], "html string").select("html", jobs.junk_page(F.col("html")).alias("bad"))
     assert {r.html: r.bad for r in rows.collect()} == pages
+
+
+def test_words_of_urls(spark):
+    # Urls made up for the test.
+    urls = {"http://www.best-casino.example/": True, "http://a.example/Poker/1": True, "http://a.example/?q=casino": False,
+            "http://alphabet.example/sussex": False, "casino": False, None: False}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", jobs.bad_url(F.col("url")).alias("bad"))
+    assert {r.url: r.bad for r in rows.collect()} == urls
+
+
+def test_posteriors_match_a_plain_calculation(spark, outcomes):
+    """One level below the other, with the strengths that the fit chose."""
+    tables, overall = host_reputation.reputation(outcomes)
+    counts = {}
+    for r in outcomes.where("host IS NOT NULL AND bad IS NOT NULL").collect():
+        for key in ("example", ".".join(r.host.split(".")[-2:]), r.host):
+            n, bad = counts.get(key, (0, 0))
+            counts[key] = n + 1, bad + r.bad
+    above = {"example": overall}
+    for level, parent in (("suffix", None), ("domain", lambda k: "example"), ("host", lambda k: k.split(".", 1)[1])):
+        keys = {k: c for k, c in counts.items() if k.count(".") == ("suffix", "domain", "host").index(level)}
+        strength = method_of_moments(list(keys.values()))
+        found = {r[level]: r for r in tables[level].collect()}
+        assert set(found) == set(keys)
+        for key, (n, bad) in keys.items():
+            a, b = strength * above[parent(key) if parent else key] + bad, strength * (1 - above[parent(key) if parent else key]) + n - bad
+            share, deviation = a / (a + b), (a * b / ((a + b) ** 2 * (a + b + 1))) ** 0.5
+            assert found[key].bad_share == pytest.approx(share)
+            assert found[key].least_bad == pytest.approx(share - 1.645 * deviation)
+        above = {k: r.bad_share for k, r in found.items()}
+
+
+def method_of_moments(groups):
+    """Size of the beta prior whose spread explains how much the shares of ``(n, bad)`` differ beyond chance."""
+    if len(groups) < 2:
+        return 2.0
+    total = sum(n for n, _ in groups)
+    mean = sum(bad for _, bad in groups) / total
+    spread = sum(n * (bad / n - mean) ** 2 for n, bad in groups) - (len(groups) - 1) * mean * (1 - mean)
+    between = spread / (total - sum(n * n for n, _ in groups) / total)
+    return min(1000.0, max(2.0, mean * (1 - mean) / between - 1)) if between > 0 else 1000.0
+
+
+def test_empty_tables(spark):
+    empty = spark.createDataFrame([], "page_id long, url string")
+    assert host_reputation.judge(empty, spark.createDataFrame([], "host string, bad boolean"), RULES).count() == 0
