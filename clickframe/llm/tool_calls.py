@@ -66,6 +66,22 @@ def _problems(arguments: Column) -> Column:
     return F.array_sort(F.concat(*[F.coalesce(f, empty) for f in found]))
 
 
+def _one_number(number: Column) -> Column:
+    """A JSON number as text without exponent, needless zeros or minus; what 38 digits can't hold, as a double."""
+    exact, double = number.try_cast("decimal(38,10)"), number.cast("double")
+    plain = F.regexp_replace(exact.cast("string"), r"\.?0*$", "")
+    return F.when(exact == 0, F.when(double == 0, "0").otherwise(double.cast("string"))).when(
+        exact.cast("double") == double, plain).otherwise(double.cast("string"))
+
+
+def canonical_numbers(json: Column) -> Column:
+    """``json`` with equal numbers written alike (``1e2`` and ``100.0`` as ``100``); strings stay as they are."""
+    parts = F.regexp_extract_all(json, F.lit(r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'''), F.lit(0))
+    written = F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), _one_number(p)).otherwise(p)), "")
+    # Whole numbers, by far the most, have one form already.
+    return F.when(json.rlike("[0-9][.eE]|-0"), written).otherwise(json)
+
+
 def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call: its level in the order of calls, its problems and its canonical JSON.
 
@@ -76,7 +92,8 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     Returns ``conv_id, turn, call_id, level, problems, json``.  Ordering by level, then turn, puts every call
     after those it needs.  A call without conversation or id has no result and level 0.  Of several
     results of one call the earliest counts, ties by text; repeated calls each get a row.  In the JSON, keys are
-    sorted, white space is left out and nulls are written; arguments that aren't valid JSON stay a string.
+    sorted, white space is left out, nulls are written and equal numbers look alike; arguments that aren't valid JSON
+    stay a string.  Calls and results meet in hash joins by conversation and id, which no busy conversation can fill.
     """
     answers = (results.dropna(subset=[*CALL, "content"]).groupBy(*CALL)
                .agg(F.min(F.struct("turn", "content")).alias("answer"))
@@ -85,8 +102,8 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     levels = call_levels(calls).withColumn("ordered", F.lit(True))
     tools = schemas.select("name", "parameters", F.coalesce("required", F.array().cast("array<string>")).alias("required"))
     level = F.when(F.col("ordered"), F.col("level")).otherwise(F.lit(0))
-    linked = (calls.join(answers, CALL, "left").join(levels, CALL, "left").join(tools, "name", "left")
+    linked = (calls.join(answers.hint("shuffle_hash"), CALL, "left").join(levels.hint("shuffle_hash"), CALL, "left").join(tools, "name", "left")
               .withColumn("level", level).withColumn("parsed", F.try_parse_json("arguments")))
     shown = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
     return linked.select("conv_id", "turn", "call_id", "level", _problems(F.col("parsed")).alias("problems"),
-                         F.to_json(F.struct(shown, "call_id", "name", "result"), {"ignoreNullFields": "false"}).alias("json"))
+                         canonical_numbers(F.to_json(F.struct(shown, "call_id", "name", "result"), {"ignoreNullFields": "false"})).alias("json"))

@@ -27,6 +27,24 @@ def test_arguments_are_checked_and_written_in_one_form(spark):
     assert json.loads(rows[1, "broken"].json)["arguments"] == '{"a":'
 
 
+def test_equal_numbers_are_written_alike(spark):
+    # Numbers and strings made up for the test; the first of each line is the expected form.
+    equal = [["100", "1e2", "100.0", "1E+2", "100.00"], ["0", "-0", "0.0", "-0e5"], ["1.5", "1.50", "15e-1"], ["-20000000", "-2e7"],
+             ["1.0E-12", "1e-12", "0.000000000001"], ["12345678901234567891"], ["1.0E300", "1e300"], ["0.12345678901"],
+             ['"1.50 \\\\\\" 1e2"'], ['[1,{"a-0.50":2}]', '[1.0,{"a-0.50":2.0}]']]
+    rows = linked(spark, [(i, 0, str(j), "add", f'{{"a": {text}}}', None) for i, texts in enumerate(equal) for j, text in enumerate(texts)])
+    assert {k: r.json.split(',"call_id"')[0] for k, r in rows.items()} == {
+        (i, str(j)): f'{{"arguments":{{"a":{texts[0]}}}' for i, texts in enumerate(equal) for j in range(len(texts))}
+
+
+def test_long_texts_and_hash_joins(spark):
+    text = json.dumps({"a": 1.0, "c": 'x"\\-0.5 ' * 200_000})
+    assert json.loads(linked(spark, [(1, 0, "long", "add", text, None)])[1, "long"].json)["arguments"] == json.loads(text)
+    calls = spark.createDataFrame([(1, 0, "x", "add", "{}", None, 9)], CALLS)
+    found = tool_calls.link(calls, spark.createDataFrame([(1, 1, "x", "ok")], RESULTS), spark.createDataFrame([], SCHEMAS))
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_levels_follow_what_calls_need(spark):
     chain = [(1, 50 - i, str(i), "add", "{}", str(i - 1) if i else None) for i in range(21)]
     odd = [(2, 0, "x", "add", "{}", "y"), (2, 0, "y", "add", "{}", "x"), (2, 0, "z", "add", "{}", "x"),
