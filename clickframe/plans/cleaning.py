@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickframe.operators.profile import column_modes, fill_values, learn_modes
 from clickframe.plans.common import CODED_CTE, coded
 from clickframe.schema import FILL_CONSTANTS, MODE_FILL_COLUMNS, ORDINAL_FEATURES
+from clickframe.session import stored_rows
 
 
 def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ IMPUTE_MODE_SQL = "WITH" + CODED_CTE + "\n" + "\nUNION ALL\n".join(_mode_sql(c)
 def impute_device_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a missing device code with its site's commonest code, else the overall commonest.
 
-    Only rows that lack a code and have a site are joined with the modes, one row per site; adaptive
-    execution broadcasts these when small and splits a hot site.
+    Only rows that lack a code and have a site are joined with the modes, one row per site.  These are stored
+    first, so Spark knows their size: it broadcasts them when small, and otherwise splits a hot site.
     """
     c = coded(spark, data_dir)
     known = c.where(F.col("siteid").isNotNull() & F.col("device_code").isNotNull())
@@ -51,6 +52,7 @@ def impute_device_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
                   .groupBy("siteid").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("device_code").alias("code")))
                                          .alias("_best"))
                   .select("siteid", F.col("_best.code").alias("site_mode")))
+    site_modes = stored_rows(site_modes, "site_modes")
     overall = column_modes(c, ["device_code"]).select("mode").scalar()
     lacking = F.col("device_code").isNull() & F.col("siteid").isNotNull()
     out = c.where(lacking).join(site_modes, on="siteid", how="left").unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickframe.functions import hash_fold
 from clickframe.plans.common import STACKED_CTE, stacked
 from clickframe.schema import TRAIN
+from clickframe.session import stored_rows
 
 # Columns with too many levels for one-hot blocks.
 RATE_COLUMNS = ["siteid", "offerid"]
@@ -46,6 +47,8 @@ def out_of_fold_rate_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                    .select(c, "fold", (F.col("tn") - F.col("n")).alias("on"), (F.col("tk") - F.col("k")).alias("ok"))
                    .unionByName(totals.select(c, F.lit(-1).alias("fold"), F.col("tn").alias("on"),
                                               F.col("tk").alias("ok"))))
+        # Once stored, the counts have a known size, and Spark shuffles no row for them if they are few.
+        outside = stored_rows(outside, "level_counts")
         out = out.join(outside.withColumnsRenamed({"on": f"_{c}_n", "ok": f"_{c}_k"}), [c, "fold"], "left")
         rate = (F.coalesce(F.col(f"_{c}_k"), F.lit(0)) + PRIOR_ROWS * F.col("prior")) / \
             (F.coalesce(F.col(f"_{c}_n"), F.lit(0)) + PRIOR_ROWS)

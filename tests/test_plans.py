@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickframe.operators.ordered import running_totals
-from clickframe.plans import encoding, profiling
+from clickframe.plans import baselines, cleaning, encoding, profiling, rate_encoding
 from clickframe.plans.common import stacked
 from tests.oracle import jobs_with_sql
 
@@ -52,6 +52,12 @@ def test_levels_are_numbered_without_a_window_over_a_column(spark, small):
         assert all("_part" in w for w in windows)
 
 
+def test_rows_are_not_shuffled_for_few_rates_or_modes(spark, small):
+    for job in (baselines.rate_baseline_scores, cleaning.impute_device_by_site, rate_encoding.out_of_fold_rate_encoding):
+        plan = plan_of(job(spark, small))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+
+
 def test_profiles_scan_each_table_once(spark, small):
     for df in (profiling.null_counts(spark, small), profiling.value_counts(spark, small),
                profiling.daily_profile(spark, small)):
