@@ -2,72 +2,48 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickframe.operators.models import score_column
 from clickframe.schema import IMPRESSION_COLUMNS, UNLABELED_SCHEMA
 from clickframe.session import run_dir
-from clickframe.streaming.common import run_until_caught_up, table_stream
+from clickframe.streaming.common import arrival_key, read_batches, run_until_caught_up, table_stream, write_batch
 from clickframe.streaming.dedupe import ROCKSDB_PROVIDER
 
-ARRIVAL = ["_arrival_time", "_arrival_file", "_arrival_row"]
-
-# The state function runs in Python workers; ship it by value so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest-arriving row the first time the id is seen; later rows are dropped."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(ARRIVAL, kind="mergesort").head(1)
-    state.update((True,))
-    yield first[IMPRESSION_COLUMNS]
-
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """One row per id, its first arrival (by file time, file and row position), over the whole stream.
+def first_scores(scored: DataFrame) -> DataFrame:
+    """``id, score, new`` of the ids in each micro-batch, from rows with ``id, arrival, score``.
 
-    Seen ids live in checkpointed state (one flag per id), so a repeat arriving in any
-    later micro-batch is dropped; within a micro-batch the earliest arrival wins.
+    The score is that of the id's first arrival.  ``new`` tells ids that no earlier micro-batch had: all rows of a
+    micro-batch share its time, so the first and last time of such an id are the same.
     """
-    arrival = rows.select(*IMPRESSION_COLUMNS,
-                          F.unix_micros(F.col("_metadata.file_modification_time")).alias(ARRIVAL[0]),
-                          F.col("_metadata.file_path").alias(ARRIVAL[1]),
-                          F.col("_metadata.row_index").alias(ARRIVAL[2]))
-    return arrival.groupBy("id").applyInPandasWithState(
-        _first_arrival, UNLABELED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    first = F.min(F.struct("arrival", "score")).alias("first")
+    return (scored.withColumn("batch_time", F.current_timestamp()).groupBy("id")
+            .agg(first, (F.min("batch_time") == F.max("batch_time")).alias("new"))
+            .select("id", F.col("first.score").alias("score"), "new"))
 
 
 def start_scoring(spark: SparkSession, model_path: str, source: str, out: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start scoring each new id once, from the first-arriving row of the id.
 
-    The stored model is applied to the stream of first arrivals and the scores go to a
-    file sink, whose commit log writes each micro-batch exactly once across restarts.
+    The stored model is applied to the stream.  Seen ids live in checkpointed state, so a repeat that arrives in a later
+    micro-batch is dropped; each micro-batch writes the scores of its new ids (read them with :func:`scores_written`).
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    model = PipelineModel.load(model_path)
-    firsts = first_arrivals(table_stream(spark, source, UNLABELED_SCHEMA, max_files_per_trigger))
-    scored = model.transform(firsts)
-    scores = scored.select("id", score_column(scored).alias("score"))
-    return (scores.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    rows = table_stream(spark, source, UNLABELED_SCHEMA, max_files_per_trigger)
+    scored = PipelineModel.load(model_path).transform(rows.select(*IMPRESSION_COLUMNS, arrival_key().alias("arrival")))
+    scores = first_scores(scored.select("id", "arrival", score_column(scored).alias("score")))
+    return (scores.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: write_batch(batch.where("new").select("id", "score"), out, batch_id))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def scores_written(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("id", "score")
+    return read_batches(spark, out, "id string, score double")
 
 
 def stream_score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

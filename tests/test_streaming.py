@@ -8,7 +8,7 @@ from clickframe.plans import feed as feed_jobs
 from clickframe.plans.models import ordinal_model
 from clickframe.sources import tables
 from clickframe.streaming import dedupe, feed_ingest, hourly_counts, scoring
-from clickframe.streaming.common import run_until_caught_up
+from clickframe.streaming.common import run_until_caught_up, table_stream
 
 
 def land_in_parts(df, folder, parts, by=None):
@@ -93,6 +93,18 @@ def test_stream_scores_equal_batch_scores_of_first_arrival(spark, small):
     assert joined.where(~F.col("score").eqNullSafe(F.col("batch_score"))).count() == 0
 
 
+def test_first_scores_are_found_without_python(spark):
+    # Scores made up for the test: id a comes three times in two batches, its first one has no score.
+    root = tempfile.mkdtemp(prefix="first-")
+    schema, got = "id string, arrival int, score double", []
+    for i, rows in enumerate([[("a", 2, 0.9), ("a", 1, None), ("b", 3, 0.5)], [("a", 4, 0.1), ("c", 5, 0.2)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/landing/{i}")
+        scores = scoring.first_scores(table_stream(spark, f"{root}/landing/*/*.parquet", schema))
+        run_until_caught_up(scores.writeStream.outputMode("update").option("checkpointLocation", f"{root}/cp").foreachBatch(
+            lambda batch, _: got.extend((r.id, r.score, r.new) for r in batch.collect())).trigger(availableNow=True).start())
+    assert {x[:2] for x in got if x[2]} == {("a", None), ("b", 0.5), ("c", 0.2)} and len([x for x in got if x[2]]) == 3
+
+
 def test_replayed_batches_are_read_once_and_unfinished_attempts_ignored(spark):
     from clickframe.streaming.common import read_batches, write_batch
 
