@@ -46,24 +46,27 @@ def smote(minority: DataFrame, key: str, features: Sequence[str], *, codes: Sequ
     directions = [[rng.gauss(0.0, 1.0) for _ in features] for _ in range(projections)]
     scaled = rows.select(key, F.array(*z).alias("_z"), *features)
 
-    projected = scaled.select(key, F.inline(F.array(*[
+    projected = scaled.select(key, "_z", F.inline(F.array(*[
         F.struct(F.lit(p).alias("_p"), _dot([F.col("_z")[i] for i in range(len(features))], d).alias("_proj"))
         for p, d in enumerate(directions)])))
     ranged = (projected.withColumn("_tie", F.rand(seed))
               .repartitionByRange(n, "_p", "_proj", "_tie").withColumn("_part", F.spark_partition_id()))
     w = Window.partitionBy("_part", "_p").orderBy("_proj", "_tie")
-    near = [F.lag(key, i).over(w) for i in range(1, k + 1)] + [F.lead(key, i).over(w) for i in range(1, k + 1)]
-    candidates = (ranged.select(key, F.array(*near).alias("_near"))
-                  .select(key, F.explode("_near").alias("_cand"))
-                  .where(F.col("_cand").isNotNull()).distinct())
+    row = F.struct(F.col(key).alias("_cand"), F.col("_z").alias("_cz"))
+    near = [F.lag(row, i).over(w) for i in range(1, k + 1)] + [F.lead(row, i).over(w) for i in range(1, k + 1)]
 
-    other = scaled.select(F.col(key).alias("_cand"), F.col("_z").alias("_cz"))
     is_code = F.array(*[F.lit(c in codes) for c in features])
-    apart = F.zip_with(F.zip_with("_z", "_cz", lambda a, b: a - b), is_code,
-                       lambda d, code: F.when(code, (d != 0).cast("double")).otherwise(d * d))
-    dist = F.aggregate(apart, F.lit(0.0), lambda acc, x: acc + x)
-    scored = (candidates.join(scaled.select(key, "_z"), key).join(other, "_cand")
-              .withColumn("_d", dist))
+
+    def distance(other: Column) -> Column:
+        apart = F.zip_with(F.zip_with("_z", other, lambda a, b: a - b), is_code,
+                           lambda d, code: F.when(code, (d != 0).cast("double")).otherwise(d * d))
+        return F.aggregate(apart, F.lit(0.0), lambda acc, x: acc + x)
+
+    # Neighbours in order bring their features along, so only the k nearest of each direction leave their partition.
+    found = F.transform(F.filter(F.array(*near), lambda x: x.isNotNull()),
+                        lambda x: F.struct(distance(x["_cz"]).alias("_d"), x["_cand"].alias("_cand")))
+    scored = (ranged.select(key, found.alias("_near")).select(key, F.inline(F.slice(F.array_sort("_near"), 1, k)))
+              .repartition(key).distinct())
     rank = F.row_number().over(Window.partitionBy(key).orderBy("_d", "_cand"))
     # Stored, since the candidates of tied rows are drawn at random, and both uses below must see the same ones.
     neighbours = stored_rows(scored.withColumn("_rank", rank).where(F.col("_rank") <= k).select(key, "_cand", "_rank"), "neighbours")

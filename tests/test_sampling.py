@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from clickframe.operators import sampling as smote_module
 from clickframe.operators.sampling import smote
 from clickframe.plans import sampling, sequence, training_sets
 from clickframe.schema import ORDINAL_FEATURES
@@ -34,6 +35,18 @@ def test_smote_neighbours_match_brute_force_on_small_sets(spark):
     assert all(seen[p[0]] == {q[0] for q in pts if q[0] != p[0]} for p in pts)
 
 
+def test_smote_ranks_candidates_before_any_join(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(smote_module, "stored_rows", stored)
+    smote(spark.range(20).selectExpr("id AS key", "id * 1.0D AS a"), "key", ["a"])
+    assert plans and "Join" not in plans[0]
+
+
 def test_oversampling_uses_labelled_clicks_only(spark, small):
     out = sampling.oversample_minority(spark, small)
     synthetic = out.where("synthetic")
