@@ -37,8 +37,10 @@ def categories(rows: DataFrame) -> DataFrame:
 
 def fit_categorical(labeled: DataFrame, slots: int = SLOTS, deviation: float = PRIOR_DEVIATION) -> PipelineModel:
     """Learn click probabilities from all rows of :func:`categories` with a ``click``."""
-    hasher = FeatureHasher(inputCols=[f"{c}_level" for c in ORDINAL_FEATURES], outputCol="features", numFeatures=slots)
-    rows = hasher.transform(labeled).select("features", positive_label("click").alias("label"))
+    levels = [f"{c}_level" for c in ORDINAL_FEATURES]
+    hasher = FeatureHasher(inputCols=levels, outputCol="features", numFeatures=slots)
+    # Vectors take far more room than the rows in their files, so partitions go by rows, not by file size.
+    rows = hasher.transform(M.spread(labeled.select(*levels, "click"))).select("features", positive_label("click").alias("label"))
     with M.persisted(rows) as train:
         # The penalty is one for all rows together, while the fit takes the mean over rows.
         penalty = 1 / (max(train.count(), 1) * deviation ** 2)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from clickframe.operators import models as M
 from clickframe.operators.models import click_probability
 from clickframe.plans import categorical
 from clickframe.plans.common import coded
@@ -28,3 +29,17 @@ def test_scores_and_report(spark, small, tmp_path):
     assert found.where("score IS NULL OR score < 0 OR score > 1").count() == 0
     assert found.count() == tables.unlabeled(spark, small).select("id").distinct().count()
     assert "holdout_auc" in spark.read.text(target).first()[0]
+
+
+def test_partitions_of_a_fit_follow_the_number_of_rows(spark, small, monkeypatch):
+    found, persisted = [], M.persisted
+
+    def counted(df):
+        found.append(df.rdd.getNumPartitions())
+        return persisted(df)
+
+    monkeypatch.setattr(M, "persisted", counted)
+    monkeypatch.setattr(M, "PARTITION_ROWS", 50)
+    rows = categorical.categories(coded(spark, small, tables.labeled(spark, small)))
+    categorical.fit_categorical(rows, slots=64)
+    assert found == [M.LEAST_PARTITIONS + rows.count() // 50]
