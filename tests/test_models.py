@@ -25,6 +25,7 @@ def test_save_and_reload_give_identical_scores(spark, small):
     out = models.model_save_reload_scores(spark, small)
     assert out.count() == distinct_test_ids(spark, small)
     assert out.where(~F.col("score_saved").eqNullSafe(F.col("score_loaded"))).count() == 0
+    assert "RepartitionByExpression" not in out._jdf.queryExecution().optimizedPlan().toString()  # scoring sorts no rows
 
 
 def test_holdout_auc_is_well_above_chance(spark, medium):
