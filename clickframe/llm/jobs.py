@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of word pairs learned from six sevenths of the ids."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(7, 2))
-    return katz.score(docs, katz.KatzModel(docs.filter(~F.col("held_out"))), ("doc_id", "held_out"))
+    return katz.KatzModel(docs, ~F.col("held_out"), ("doc_id", "held_out")).scores()
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from clickframe.llm import jobs, katz
+from clickframe.session import shared_dir
 
 WORDS = [f"w{i}" for i in range(30)]
 
@@ -60,6 +62,22 @@ def test_nothing_to_learn_or_to_score(spark):
     assert [r.score for r in scores(spark, model, ["a b", None])] == [0, 0]
 
 
+def test_rare_pairs_take_few_bytes_and_all_blocks_and_ranges_count(spark, monkeypatch):
+    """Texts made up for the test, in which nearly every pair of words is new."""
+    pick = random.Random(3)
+    rows = [(i, i % 7 != 2, " ".join(f"w{pick.randrange(3000)}" for _ in range(400))) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, learn boolean, text string").repartition(3, "doc_id")
+    monkeypatch.setattr(katz, "RANGE_TOKENS", 50_000)
+    folder = Path(shared_dir(spark).removeprefix("file:"), "clickframe")
+    before = {f for f in folder.rglob("*.parquet")}
+    found = {r.doc_id: r for r in katz.KatzModel(docs, docs["learn"], ("doc_id",)).scores().collect()}
+    assert sum(f.stat().st_size for f in folder.rglob("*.parquet") if f not in before) < 10 * 401 * len(rows)
+    for row in katz.score(docs, katz.KatzModel(docs.filter("learn"))).collect():
+        same = found.pop(row.doc_id)
+        assert same[:4] == row[:4] and same.score == pytest.approx(row.score) and same.base_score == pytest.approx(row.base_score)
+    assert not found
+
+
 def test_held_out_documents_score_above_single_words(spark, medium):
     rows = [r for r in jobs.text_probabilities(spark, medium).collect() if r.held_out]
     assert sum(r.score for r in rows) > 0.97 * sum(r.base_score for r in rows)
